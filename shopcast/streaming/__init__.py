@@ -1,0 +1,7 @@
+"""Incremental inputs.
+
+Every input of the shop pipeline is a finite export that is read once, so the
+jobs are batch jobs.  This package holds no operators; the daily features are
+windowed batch frames and the forecast roll-out keeps its state inside one
+grouped-map task per series (see ``shopcast.operators.rollout``).
+"""
