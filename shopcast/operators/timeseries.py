@@ -152,46 +152,51 @@ ROLLING_STATS_SQL = f"WITH {DAILY_HISTORY_SQL_CTE} SELECT date,\n" + ",\n".join(
     _sql_roll(n) for n in ROLL_WINDOWS) + "\nFROM h"
 
 
-def ewm_column(span: int, keys=(), value: str = "revenue") -> F.Column:
-    """Exponentially weighted mean of the earlier non-null values (today excluded).
-
-    alpha = 2 / (span + 1).  The earliest observation weighs (1 - alpha)^age and
-    later ones alpha (1 - alpha)^age, with age counted in rows, so gaps decay
-    the state.  Evaluated as an exact fold over the series' earlier rows, whose
-    number is bounded by the calendar.  Needs the ``row_index`` column of
-    :func:`calendar_features`.
+def ewm_frame(series: DataFrame, spans=EWM_SPANS, keys=(), value: str = "revenue") -> DataFrame:
+    """``{value}_ewm_{span}`` per (keys, date): exponential means of the earlier non-null values.
+
+    alpha = 2 / (span + 1); the earliest observation weighs (1 - alpha)^age and
+    later ones alpha (1 - alpha)^age, age counted in rows, so gaps decay the
+    state and today is excluded.  The recurrence is sequential in time, so it
+    runs as one grouped-map task per series over its days (bounded by the
+    calendar) and is exact in O(days).
     """
-    alpha = 2.0 / (span + 1)
-    w = _w(keys).rowsBetween(Window.unboundedPreceding, -1)
-    past = F.collect_list(F.when(F.col(value).isNotNull(),
-                                 F.struct(F.col("row_index").alias("i"), F.col(value).alias("x")))).over(w)
-    init = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"), F.lit(None).cast("long").alias("last"))
+    from pyspark.sql import types as T
 
-    def step(acc, e):
-        decay = F.when(acc["last"].isNull(), F.lit(1.0)).otherwise(
-            F.pow(F.lit(1.0 - alpha), (e["i"] - acc["last"]).cast("double")))
-        a = F.when(acc["last"].isNull(), F.lit(1.0)).otherwise(F.lit(alpha))
-        return F.struct((acc["num"] * decay + a * e["x"]).alias("num"),
-                        (acc["den"] * decay + a).alias("den"),
-                        e["i"].cast("long").alias("last"))
+    from shopcast.functions.recurrences import ewm_past
 
-    folded = F.aggregate(past, init, step)
-    return F.when(folded["den"] > 0, folded["num"] / folded["den"])
+    key_fields = [f for f in series.schema.fields if f.name in keys]
+    names = [f"{value}_ewm_{s}" for s in spans]
+    schema = T.StructType([*key_fields, T.StructField("date", T.DateType()),
+                           *[T.StructField(n, T.DoubleType()) for n in names]])
+
+    def run(pdf):
+        import numpy as np
+
+        pdf = pdf.sort_values("date")
+        x = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
+        out = pdf[[*keys, "date"]].copy()
+        for span, name in zip(spans, names):
+            out[name] = ewm_past(x, span)
+        return out
+
+    src = series.select(*keys, "date", value)
+    grouped = src.groupBy(*keys) if keys else src.withColumn("_series", F.lit(0)).groupBy("_series")
+    if not keys:
+        return grouped.applyInPandas(lambda pdf: run(pdf.drop(columns=["_series"])), schema)
+    return grouped.applyInPandas(run, schema)
 
 
 def ewm(series: DataFrame, spans=EWM_SPANS, keys=()) -> DataFrame:
-    """``revenue_ewm_{span}`` for each span."""
-    if "row_index" not in series.columns:
-        series = series.withColumn("row_index", (F.row_number().over(_w(keys)) - 1).cast("bigint"))
-    return series.withColumns({f"revenue_ewm_{s}": ewm_column(s, keys) for s in spans})
+    """``revenue_ewm_{span}`` for each span, joined back onto the series."""
+    return series.join(ewm_frame(series, spans, keys), [*keys, "date"], "left")
 
 
 def past_feature_columns(keys=()) -> dict:
-    """The 36 past-only target features: 16 lags, 18 rolling statistics, 2 exponential means."""
+    """The 34 window features: 16 lags and 18 rolling statistics (exponential means: :func:`ewm`)."""
     cols = {}
     cols.update(lag_columns(TARGETS, LAGS, keys))
     cols.update(rolling_columns(ROLL_WINDOWS, keys))
-    cols.update({f"revenue_ewm_{s}": ewm_column(s, keys) for s in EWM_SPANS})
     return cols
 
 
@@ -205,8 +210,8 @@ CALENDAR_FEATURES = ("weekday", "day_of_month", "day_of_year", "iso_week", "mont
 
 
 def past_features(series: DataFrame, keys=()) -> DataFrame:
-    """Calendar features plus the 36 past-only target features in one projection."""
-    return calendar_features(series, keys).withColumns(past_feature_columns(keys))
+    """Calendar features plus the 36 past-only target features (34 window columns in one projection)."""
+    return ewm(calendar_features(series, keys).withColumns(past_feature_columns(keys)), EWM_SPANS, keys)
 
 
 def daily_totals_exact(lines: DataFrame, keys=()) -> DataFrame:

@@ -28,15 +28,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def materialize(df):
-    """Checkpoint ``df`` eagerly into the session's checkpoint folder.
+def materialize(df, label: str = "stage"):
+    """Write ``df`` as a Parquet table under the session's checkpoint folder and read it back.
 
-    Used where later steps must see exactly the same rows and partitioning
-    (distributed ranks), and to cut lineage so a lost executor does not
-    recompute the whole plan.
+    Used where later steps must see exactly the same rows (distributed ranks)
+    and to cut long lineages, so a lost executor does not recompute the whole
+    plan.  The folder is the shared one named by ``spark.checkpoint.dir``.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
