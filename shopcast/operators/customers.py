@@ -161,9 +161,10 @@ SELECT "offset", avg(retention_pct) AS retention_pct, count(*) AS cohorts FROM r
 
 def cohort_matrix(cohorts: DataFrame, max_age: int = 6) -> DataFrame:
     """One row per cohort year, columns y0..y6 with retention (null where absent)."""
+    from shopcast.operators.reshape import pivot_matrix
+
     offsets = list(range(max_age + 1))
-    wide = cohorts.groupBy("cohort_year").pivot("offset", offsets).agg(F.first("retention_pct"))
-    return wide.select("cohort_year", *[F.col(str(k)).alias(f"y{k}") for k in offsets])
+    return pivot_matrix(cohorts, "cohort_year", "offset", "retention_pct", offsets, [f"y{k}" for k in offsets])
 
 
 COHORT_MATRIX_SQL = f"""

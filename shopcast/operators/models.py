@@ -204,14 +204,20 @@ class FittedModel:
                 "train_rows": self.train_rows, "params": self.params or {}}
 
 
-def _train_frame(train: DataFrame, features, target: str, medians: dict) -> DataFrame:
-    """Imputed, assembled training rows in few partitions (the set is day-grain and small)."""
+def _train_frame(train: DataFrame, features, target: str, medians: dict, sequential: bool) -> DataFrame:
+    """Imputed, assembled, cached training rows.
+
+    Boosting runs one small job per round, so a day-grain training set is kept
+    in few partitions (about 200,000 rows each) to cut per-round task
+    overhead; forests grow many trees per pass and keep the input partitions.
+    """
     prep = apply_medians(train.select(*features, F.col(target).cast("double").alias("label")), medians)
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(prep).select(
         "features", "label")
     n = assembled.count()
-    parts = max(1, n // 200_000)
-    return assembled.coalesce(parts).cache(), n
+    if sequential:
+        assembled = assembled.coalesce(max(1, n // 200_000))
+    return assembled.cache(), n
 
 
 def _collect_medians(train: DataFrame, features) -> dict:
@@ -238,7 +244,9 @@ def fit_model(train: DataFrame, features, target: str, family: str, stage: str =
     key = f"{family}_{stage}" if stage else family
     p = dict(PRESETS[key])
     p.update(params or {})
-    data, n = _train_frame(train, features, target, medians)
+    data, n = _train_frame(train, features, target, medians, sequential=family == "boosted")
+    if family == "forest":
+        p.setdefault("maxMemoryInMB", 512)
     est = (RandomForestRegressor if family == "forest" else GBTRegressor)(seed=seed, **p)
     model = est.fit(data)
     data.unpersist()

@@ -69,8 +69,9 @@ WEEKDAY_COLUMNS = tuple(w.lower() for w in WEEKDAY_ABBR)
 
 def seasonal_index_matrix(index: DataFrame) -> DataFrame:
     """Month-by-weekday matrix of the seasonal index: one row per month, columns mon..sun."""
-    wide = index.groupBy("month").pivot("weekday", list(range(7))).agg(F.first("index"))
-    return wide.select("month", *[F.col(str(i)).alias(name) for i, name in enumerate(WEEKDAY_COLUMNS)])
+    from shopcast.operators.reshape import pivot_matrix
+
+    return pivot_matrix(index, "month", "weekday", "index", list(range(7)), WEEKDAY_COLUMNS)
 
 
 SEASONAL_INDEX_MATRIX_SQL = SEASONAL_INDEX_SQL.replace(

@@ -177,3 +177,63 @@ def return_reason_share(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
     return daily_history(_lines(spark, root))
+
+
+def business_metrics_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Build the enriched line, return and review views once and write the metric tables behind the charts.
+
+    The three views are written as tables under ``output/views`` and every
+    metric reads them back, so the joins run once however many metrics use
+    them.  Returns one row per written table with its row count.
+    """
+    from pyspark.sql import functions as F
+
+    from shopcast.operators import seasonality, timeseries
+    from shopcast.session import scratch_path
+    from shopcast.sources.sinks import report_sink, table_sink
+
+    out = output or scratch_path(spark, "business_metrics")
+    t = shop_tables(spark, root)
+    table_sink(views.sales_lines(t["order_items"], t["shop_orders"], t["products"]), f"{out}/views/lines")
+    table_sink(views.returns_enriched(t["returns"], t["products"], t["shop_orders"], t["geography"]),
+               f"{out}/views/returns")
+    table_sink(views.review_experience(t["reviews"], t["products"], t["shipments"]), f"{out}/views/reviews")
+    lines = spark.read.parquet(f"{out}/views/lines")
+    cat_monthly = metrics.category_monthly(lines)
+    lost = metrics.lost_sales(t["inventory"], cat_monthly)
+    days = timeseries.observed_days(lines)
+    tables = {
+        "sales_monthly": metrics.sales_monthly(lines),
+        "category_monthly": cat_monthly,
+        "category_contribution": metrics.category_contribution(lines),
+        "channel_device": metrics.channel_device(lines),
+        "channel_summary": metrics.channel_summary(metrics.channel_device(lines)),
+        "region_revenue": metrics.region_revenue(lines, t["geography"]),
+        "traffic_quality": metrics.traffic_quality(t["web_traffic"]),
+        "return_rate_by_group": metrics.return_rate_by_group(t["order_items"], t["returns"], t["products"]),
+        "return_reason_share": metrics.return_reason_share(t["returns"]),
+        "top_return_groups": metrics.top_return_groups(t["order_items"], t["returns"], t["products"]),
+        "shipping_experience": metrics.shipping_experience(t["reviews"], t["returns"], t["shipments"]),
+        "lost_sales": lost,
+        "inventory_category_summary": metrics.inventory_category_summary(lost),
+        "inventory_segment_monthly": metrics.inventory_segment_monthly(t["inventory"]),
+        "seasonality_profile": seasonality.seasonality_profile(days),
+        "seasonal_index": seasonality.seasonal_index(days),
+        "month_year_share": seasonality.month_year_share(timeseries.daily_totals_exact(lines)),
+        "portfolio_quadrants": metrics.portfolio_quadrants(t["order_items"], t["products"]),
+        "peak_trough": metrics.peak_trough(metrics.sales_monthly(lines)),
+    }
+    parts = []
+    for name, df in tables.items():
+        path = report_sink(df, f"{out}/metrics/{name}")
+        back = spark.read.option("header", True).csv(path)
+        parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"))
+    for name in ("lines", "returns", "reviews"):
+        v = spark.read.parquet(f"{out}/views/{name}")
+        parts.append(v.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(f"view_{name}").alias("table"), F.lit(f"{out}/views/{name}").alias("path"), "rows"))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result

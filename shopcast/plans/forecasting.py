@@ -379,16 +379,19 @@ def _final_train_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, root: str, family: str = "boosted") -> DataFrame:
-    models = _final_models(spark, root, family)
-    rows = _final_train_rows(spark, root)
-    parts = [X.permutation_importance(m, rows.where(F.col(t).isNotNull())) for t, m in models.items()]
-    return parts[0].unionByName(parts[1])
+    """RMSE rise per shuffled feature of the final models on their training rows (5 seeded repeats)."""
+    def build():
+        models = _final_models(spark, root, family)
+        rows = _final_train_rows(spark, root)
+        parts = [X.permutation_importance(m, rows.where(F.col(t).isNotNull())) for t, m in models.items()]
+        return materialize(parts[0].unionByName(parts[1]), "permutation_importance")
+    return _memo(spark, ("perm", root, family), build)
 
 
 def partial_dependence(spark: SparkSession, root: str, family: str = "boosted", top: int = 3) -> DataFrame:
     models = _final_models(spark, root, family)
     rows = _final_train_rows(spark, root)
-    perm = _memo(spark, ("perm", root, family), lambda: permutation_importance(spark, root, family).collect())
+    perm = permutation_importance(spark, root, family).collect()
     parts = []
     for t, m in models.items():
         ranked = sorted([r for r in perm if r["target"] == t],

@@ -144,3 +144,15 @@ def test_tree_export_matches_mllib(spark):
     local = MO.predict_exported(m.export(), pdf[["a", "b", "c"]].to_numpy())
     assert np.allclose(spark_pred, local, rtol=1e-12, atol=1e-9)
     assert m.spark_model.featureImportances.toArray()[0] > 0.5
+
+
+def test_filter_rows_and_pivot(spark):
+    from shopcast.operators.reshape import filter_rows, pivot_matrix
+
+    df = spark.createDataFrame([("a", 1, 10.0), ("a", 2, None), ("b", 1, 5.0), ("c", 3, 7.0)],
+                               "k string, c int, v double")
+    got = filter_rows(df, isin={"k": ["a", "b"]}, not_null=("v",), between={"c": (1, 2)}, select=["k", "v"],
+                      rename={"v": "value"}).collect()
+    assert sorted((r["k"], r["value"]) for r in got) == [("a", 10.0), ("b", 5.0)]
+    wide = {r["k"]: r for r in pivot_matrix(df, "k", "c", "v", [1, 2, 3], ["c1", "c2", "c3"]).collect()}
+    assert wide["a"]["c1"] == 10.0 and wide["a"]["c2"] is None and wide["c"]["c3"] == 7.0 and wide["b"]["c3"] is None
