@@ -344,3 +344,31 @@ def load_model(path: str, target: str | None = None) -> FittedModel:
     elif fm.family == "forest":
         fm.spark_model = RandomForestRegressionModel.load(f"{path}/model")
     return fm
+
+
+def fit_models(train: DataFrame, features, targets, family: str, stage: str = "", seed: int = SEED,
+               params: dict | None = None) -> dict[str, FittedModel]:
+    """Fit one model per target, submitting the fits as concurrent Spark jobs.
+
+    Boosting runs one small job per round, so fitting the targets side by
+    side keeps the cluster busy instead of waiting on one chain of jobs.
+    """
+    from pyspark import InheritableThread
+
+    results: dict = {}
+    errors: list = []
+
+    def work(target):
+        try:
+            results[target] = fit_model(train, features, target, family, stage, seed, params)
+        except Exception as exc:  # surfaced below, after all threads end
+            errors.append(exc)
+
+    threads = [InheritableThread(target=work, args=(t,)) for t in targets]
+    for th in threads:
+        th.start()
+    for th in threads:
+        th.join()
+    if errors:
+        raise errors[0]
+    return {t: results[t] for t in targets}

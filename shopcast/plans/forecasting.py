@@ -217,7 +217,7 @@ def _advance_rows(spark: SparkSession, root: str) -> DataFrame:
     """History rows with the 49 features, checkpointed once per application."""
     def build():
         f = FE.forecast_features(_history(spark, root), read_table(spark, root, "promotions"))
-        return materialize(f)
+        return materialize(f, "advance_features")
     return _memo(spark, ("advance_rows", root), build)
 
 
@@ -225,16 +225,22 @@ def _split_rows(spark: SparkSession, root: str, cutoff) -> DataFrame:
     return TS.cutoff_flag(TS.usable_rows(_advance_rows(spark, root)), cutoff)
 
 
-def _fit(spark: SparkSession, root: str, family: str, target: str, features, cutoff=None, stage: str = "",
-         rows: str = "train") -> MO.FittedModel:
+def _fit_all(spark: SparkSession, root: str, family: str, features, cutoff=None, stage: str = "",
+             rows: str = "train") -> dict:
+    """Models for both targets (fitted concurrently), kept for the life of the application."""
     def build():
         df = _split_rows(spark, root, cutoff or CUTOFF)
         train = df.where(F.col("split") == "train") if rows == "train" else df
-        return MO.fit_model(train, features, target, family, stage)
-    key = ("fit", root, family, stage, target, tuple(features), str(cutoff or CUTOFF), rows)
+        return MO.fit_models(train, features, TS.TARGETS, family, stage)
+    key = ("fit", root, family, stage, tuple(features), str(cutoff or CUTOFF), rows)
     return _memo(spark, key, build)
 
 
+def _fit(spark: SparkSession, root: str, family: str, target: str, features, cutoff=None, stage: str = "",
+         rows: str = "train") -> MO.FittedModel:
+    return _fit_all(spark, root, family, features, cutoff, stage, rows)[target]
+
+
 def median_impute(spark: SparkSession, root: str) -> DataFrame:
     train = _split_rows(spark, root, CUTOFF).where(F.col("split") == "train")
     return MO.median_impute(train, FE.LINEAR_FEATURES)
@@ -312,9 +318,23 @@ def feature_model_comparison(spark: SparkSession, root: str, output: str | None
     rows = TS.cutoff_flag(TS.usable_rows(materialize(wide)), cutoff)
     train, valid = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validation")
     parts = []
+    fitted: dict = {}
+    from pyspark import InheritableThread
+
+    def fit_family(family):
+        fitted[family] = MO.fit_models(train, names, TS.TARGETS, family)
+
+    threads = [InheritableThread(target=fit_family, args=(f,)) for f in ("linear", "ridge", "forest", "boosted")]
+    for th in threads:
+        th.start()
+    for th in threads:
+        th.join()
+    missing = [f for f in ("linear", "ridge", "forest", "boosted") if f not in fitted]
+    if missing:
+        raise RuntimeError(f"model fitting failed for {missing}")
     for family in ("linear", "ridge", "forest", "boosted"):
         for target in TS.TARGETS:
-            m = MO.fit_model(train, names, target, family)
+            m = fitted[family][target]
             parts.append(m.predict(valid.where(F.col(target).isNotNull())).select(
                 F.lit(target).alias("target"), F.lit(family).alias("model"), "date",
                 F.col(target).alias("actual"), "forecast"))
@@ -334,7 +354,7 @@ def feature_model_comparison(spark: SparkSession, root: str, output: str | None
 
 def _final_models(spark: SparkSession, root: str, family: str = "boosted") -> dict:
     """Models refitted on all usable history rows with the final presets."""
-    return {t: _fit(spark, root, family, t, FE.ADVANCE_FEATURES, CUTOFF, "final", rows="all") for t in TS.TARGETS}
+    return _fit_all(spark, root, family, FE.ADVANCE_FEATURES, CUTOFF, "final", rows="all")
 
 
 def _final_forecast(spark: SparkSession, root: str, family: str = "boosted") -> DataFrame:
@@ -457,7 +477,7 @@ def many_series_forecast(spark: SparkSession, root: str, horizon: int = 28, fami
         *keys, F.explode(F.sequence(F.date_add("_l", 1), F.date_add("_l", horizon))).alias("date"))
     feats = materialize(FE.forecast_features(hist, promotions, future_dates, keys))
     train = TS.usable_rows(feats.where(~F.col("is_future")))
-    models = {t: MO.fit_model(train, FE.ADVANCE_FEATURES, t, family) for t in TS.TARGETS}
+    models = MO.fit_models(train, FE.ADVANCE_FEATURES, TS.TARGETS, family)
     fut = feats.where("is_future").select(*keys, "date", *RO.EXOGENOUS)
     raw = RO.recursive_forecast(hist.select(*keys, "date", "revenue", "cogs"), fut, models, keys)
     return raw.select(*keys, "date", round_half_even("revenue").alias("revenue"),
