@@ -178,6 +178,36 @@ FROM agg
 """
 
 
+def region_monthly(lines: DataFrame, geography: DataFrame) -> DataFrame:
+    """Revenue, orders, customers and order value by region of the delivery zip and month.
+
+    ``share_pct`` is the region's share of the month's revenue over the known
+    regions, so regional seasonality can be read apart from overall growth.
+    Lines whose delivery zip is unknown are left out, as in ``region_revenue``.
+    """
+    g = geography.select("zip", normalize_label("region").alias("region"))
+    df = (lines.join(g, "zip", "inner")
+          .groupBy(month_start("order_date").alias("month"), "region")
+          .agg(F.sum("gross").alias("_rev"), F.countDistinct("order_id").alias("orders"),
+               F.countDistinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("lines")))
+    share = M.pct(F.col("_rev"), F.sum("_rev").over(Window.partitionBy("month")))
+    return df.select("month", "region", M.as_double("_rev").alias("revenue"), "orders", "customers", "lines",
+                     M.ratio("_rev", "orders").alias("avg_order_value"), share.alias("share_pct"))
+
+
+REGION_MONTHLY_SQL = f"""
+WITH {LINES_CTE},
+agg AS (SELECT CAST(date_trunc('month', l.order_date) AS DATE) AS month, {N('g.region')} AS region,
+               sum(l.gross) AS rev, count(DISTINCT l.order_id) AS orders,
+               count(DISTINCT l.customer_id) AS customers, count(*) AS lines
+        FROM lines l JOIN geography g ON l.zip = g.zip GROUP BY 1, 2)
+SELECT month, region, CAST(rev AS DOUBLE) AS revenue, orders, customers, lines,
+       CAST(rev AS DOUBLE) / orders AS avg_order_value,
+       CAST(rev AS DOUBLE) * 100.0 / CAST(sum(rev) OVER (PARTITION BY month) AS DOUBLE) AS share_pct
+FROM agg
+"""
+
+
 def category_monthly(lines: DataFrame) -> DataFrame:
     """Revenue, units, margin and revenue per unit by month and normalised category."""
     df = (lines.groupBy(month_start("order_date").alias("month"), "category")

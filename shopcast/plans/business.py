@@ -91,6 +91,10 @@ def region_revenue(spark: SparkSession, root: str) -> DataFrame:
     return metrics.region_revenue(_lines(spark, root), read_table(spark, root, "geography"))
 
 
+def region_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.region_monthly(_lines(spark, root), read_table(spark, root, "geography"))
+
+
 def cancelled_payment_mix(spark: SparkSession, root: str, status: str = "cancelled") -> DataFrame:
     return metrics.cancelled_payment_mix(read_table(spark, root, "shop_orders"), status)
 

@@ -467,11 +467,7 @@ def many_series_forecast(spark: SparkSession, root: str, horizon: int = 28, fami
     model.  The roll-out is one grouped-map task per category.
     """
     keys = ("category",)
-    lines = _lines(spark, root).where(F.col("category").isNotNull())
-    daily = TS.daily_totals(lines, keys)
-    last = lines.agg(F.max("order_date")).collect()[0][0]
-    spine = TS.calendar_spine(daily, keys, end=last)
-    hist = spine.join(daily, [*keys, "date"], "left")
+    hist = _category_history(spark, root)
     promotions = read_table(spark, root, "promotions")
     future_dates = hist.groupBy(*keys).agg(F.max("date").alias("_l")).select(
         *keys, F.explode(F.sequence(F.date_add("_l", 1), F.date_add("_l", horizon))).alias("date"))
@@ -484,6 +480,45 @@ def many_series_forecast(spark: SparkSession, root: str, horizon: int = 28, fami
                       round_half_even("cogs").alias("cogs"))
 
 
+def _category_history(spark: SparkSession, root: str) -> DataFrame:
+    """Gap-filled daily revenue and cost per category, up to the overall last order date."""
+    keys = ("category",)
+    lines = _lines(spark, root).where(F.col("category").isNotNull())
+    daily = TS.daily_totals(lines, keys)
+    last = lines.agg(F.max("order_date")).collect()[0][0]
+    return TS.calendar_spine(daily, keys, end=last).join(daily, [*keys, "date"], "left")
+
+
+def category_forecast_backtest(spark: SparkSession, root: str, days: int = 365, family: str = "ridge") -> DataFrame:
+    """Backtest the many-series model on each category's last ``days`` days, scored per category.
+
+    One model per target is fitted across all categories on the usable rows
+    before the hold-out, then scored two ways on the held-out days: one step
+    ahead with the observed lags, and recursively from the hold-out's first
+    day with predictions fed back as lags (one grouped-map task per category).
+    Rows: category, target, mode ('one_step' or 'recursive'), n, mae, rmse, r2.
+    """
+    keys = ("category",)
+    hist = _category_history(spark, root)
+    feats = materialize(TS.holdout_flag(
+        FE.forecast_features(hist, read_table(spark, root, "promotions"), None, keys), days, keys))
+    models = MO.fit_models(TS.usable_rows(feats.where(F.col("split") == "train")), FE.ADVANCE_FEATURES,
+                           TS.TARGETS, family)
+    valid = feats.where(F.col("split") == "validation")
+    one = [models[t].predict(valid.where(F.col(t).isNotNull())).select(
+        *keys, F.lit(t).alias("target"), "date", F.lit("one_step").alias("mode"),
+        F.col(t).alias("actual"), "forecast") for t in TS.TARGETS]
+    rec = RO.recursive_forecast(feats.where(F.col("split") == "train").select(*keys, "date", "revenue", "cogs"),
+                                valid.select(*keys, "date", *RO.EXOGENOUS), models, keys)
+    actual = valid.select(*keys, "date", *TS.TARGETS).unpivot([*keys, "date"], list(TS.TARGETS), "target", "actual")
+    rec_long = (rec.unpivot([*keys, "date"], list(TS.TARGETS), "target", "forecast")
+                .join(actual, [*keys, "date", "target"], "inner")
+                .select(*keys, "target", "date", F.lit("recursive").alias("mode"), "actual", "forecast"))
+    preds = one[0].unionByName(one[1]).unionByName(rec_long)
+    return E.forecast_metrics(preds, (*keys, "target", "mode")).select(
+        *keys, "target", "mode", "n", "mae", "rmse", "r2")
+
+
 def feature_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every feature of the wide one-step matrix with its group, type and null count."""
     sig = _daily_signals(spark, root)

@@ -26,6 +26,7 @@ CASES = {
     "promo_usage": (business.promo_usage, metrics.PROMO_USAGE_SQL),
     "orders_by_age_group": (business.orders_by_age_group, metrics.ORDERS_BY_AGE_GROUP_SQL),
     "region_revenue": (business.region_revenue, metrics.REGION_REVENUE_SQL),
+    "region_monthly": (business.region_monthly, metrics.REGION_MONTHLY_SQL),
     "cancelled_payment_mix": (business.cancelled_payment_mix, metrics.CANCELLED_PAYMENT_MIX_SQL),
     "return_rate_by_size": (business.return_rate_by_size, metrics.RETURN_RATE_BY_SIZE_SQL),
     "installment_value": (business.installment_value, metrics.INSTALLMENT_VALUE_SQL),

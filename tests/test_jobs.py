@@ -43,3 +43,20 @@ def test_daily_history_build_writes_one_row_per_day(spark, sf001):
     stats = df.agg(F.count("*").alias("n"), F.countDistinct("date").alias("d"),
                    F.min("date").alias("lo"), F.max("date").alias("hi")).collect()[0]
     assert stats["n"] == stats["d"] == (stats["hi"] - stats["lo"]).days + 1
+
+
+def test_category_backtest_scores_both_modes_on_the_same_days(spark, sf001):
+    from shopcast.plans import forecasting
+
+    rows = forecasting.category_forecast_backtest(spark, sf001).collect()
+    lines = business._lines(spark, sf001).where(F.col("category").isNotNull())
+    categories = {r[0] for r in lines.select("category").distinct().collect()}
+    assert {r["category"] for r in rows} == categories
+    assert len(rows) == 4 * len(categories)
+    by = {(r["category"], r["target"], r["mode"]): r for r in rows}
+    for c in categories:
+        for t in ("revenue", "cogs"):
+            one, rec = by[(c, t, "one_step")], by[(c, t, "recursive")]
+            assert one["n"] == rec["n"] > 0
+            for r in (one, rec):
+                assert 0 <= r["mae"] <= r["rmse"] and r["r2"] <= 1
