@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopcast.functions import measures as M
 from shopcast.operators.ranking import exact_quantiles, global_rank
+from shopcast.session import materialize
 
 AS_OF = dt.date(2022, 12, 31)
 QUINTILE_EDGES = (0.2, 0.4, 0.6, 0.8)
@@ -45,7 +46,11 @@ def rfm_scores(base: DataFrame, bins: int = 5) -> DataFrame:
     evenly spaced rank quantiles.
     """
     qs = [k / bins for k in range(1, bins)]
-    r_edges = exact_quantiles(base, "recency", qs, ("customer_id",))
+    base = materialize(base, "rfm-base")
+    # Recency is a day count bounded by the calendar, so Spark's exact
+    # percentile (one counter per distinct value) needs no global sort.
+    r_edges = base.agg(F.percentile(F.col("recency").cast("double"), F.array(*[F.lit(q) for q in qs]))
+                       .alias("q")).collect()[0]["q"] or [None] * len(qs)
     m_edges = exact_quantiles(base, "monetary", qs, ("customer_id",))
     ranked = global_rank(base, ["frequency", "customer_id"], "_frank")
     n = ranked.count()

@@ -13,6 +13,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopcast.session import materialize
 
@@ -41,27 +42,84 @@ def global_rank(df: DataFrame, order_cols: list, name: str = "rank", partitions:
     return tagged.withColumn(name, (F.element_at(offset_map, pid) + pos + 1).cast("bigint")).drop("_mid")
 
 
-def exact_quantiles(df: DataFrame, col: str, qs, tie_cols=()) -> list:
-    """Exact quantiles of ``col`` with linear interpolation between order statistics.
+def grouped_quantiles(df: DataFrame, groups, value: str, qs, partitions: int | None = None) -> dict:
+    """Exact quantiles of ``value`` per group, with linear interpolation between order statistics.
 
-    The values at the needed positions are read off a distributed rank, so no
-    task buffers all values.  Returns a list of floats (None for an empty input).
+    Equal values are first counted per (group, value) -- a partial aggregate
+    that Spark combines map-side, so a value held by a third of all rows
+    becomes one row -- and only the distinct values are range-sorted.  Each
+    sorted partition adds a running count (the partitions are range-ordered,
+    so partition offsets make the counts global), the result is written once,
+    and the few rows holding the wanted positions are read back.  No task
+    buffers a whole column.  Returns {group tuple: [float, ...]} (nulls ignored;
+    groups with no values are absent).
     """
-    vals = df.select(F.col(col).cast("double").alias("_v"), *tie_cols).where(F.col("_v").isNotNull())
-    ranked = global_rank(vals, ["_v", *tie_cols], "_r")
-    n = ranked.count()
-    if n == 0:
-        return [None for _ in qs]
-    wanted = {}
-    for q in qs:
-        h = (n - 1) * q
-        lo, hi = math.floor(h), math.ceil(h)
-        wanted[q] = (lo, hi, h - lo)
-    positions = sorted({p + 1 for lo, hi, _ in wanted.values() for p in (lo, hi)})
-    got = {int(r["_r"]): float(r["_v"]) for r in ranked.where(F.col("_r").isin(positions)).collect()}
-    out = []
-    for q in qs:
-        lo, hi, frac = wanted[q]
-        a, b = got[lo + 1], got[hi + 1]
-        out.append(a + frac * (b - a))
+    groups = list(groups)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = (df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+               .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_w")))
+    order = [*groups, "_v"]
+    ordered = counted.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    fields = [*[f for f in counted.schema.fields], T.StructField("_pid", T.IntegerType()),
+              T.StructField("_cum", T.LongType())]
+
+    def running_count(batches):
+        total = 0
+        for pdf in batches:
+            cum = pdf["_w"].cumsum() + total
+            if len(cum):
+                total = int(cum.iloc[-1])
+            pdf["_cum"] = cum.astype("int64")
+            yield pdf
+
+    tagged = materialize(ordered.withColumn("_pid", F.spark_partition_id())
+                         .mapInPandas(running_count, T.StructType(fields)), "quantile-counts")
+    sums = sorted((int(r["_pid"]), int(r["s"])) for r in tagged.groupBy("_pid").agg(F.max("_cum").alias("s"))
+                  .collect())
+    if not sums:
+        return {}
+    offsets, total = [], 0
+    for pid, s in sums:
+        offsets += [F.lit(pid), F.lit(total)]
+        total += s
+    end = F.element_at(F.create_map(*offsets), F.col("_pid")) + F.col("_cum")
+    spans = tagged.withColumn("_end", end).withColumn("_start", F.col("_end") - F.col("_w") + 1)
+    heads = spans.groupBy(*groups).agg(F.min("_start").alias("_first"), F.sum("_w").alias("_n")).collect()
+    wanted, positions = {}, set()
+    for r in heads:
+        key = tuple(r[g] for g in groups)
+        first, cnt = int(r["_first"]), int(r["_n"])
+        for q in qs:
+            h = (cnt - 1) * q
+            lo, hi = math.floor(h), math.ceil(h)
+            wanted[(key, q)] = (first + lo, first + hi, h - lo)
+            positions.update((first + lo, first + hi))
+    hit = F.lit(False)
+    for p in sorted(positions):
+        hit = hit | ((F.col("_start") <= p) & (F.col("_end") >= p))
+    spans_hit = [(int(r["_start"]), int(r["_end"]), float(r["_v"]))
+                 for r in spans.where(hit).select("_start", "_end", "_v").collect()]
+
+    def at(p):
+        return next(v for a, b, v in spans_hit if a <= p <= b)
+
+    out = {}
+    for r in heads:
+        key = tuple(r[g] for g in groups)
+        vals = []
+        for q in qs:
+            lo, hi, frac = wanted[(key, q)]
+            a, b = at(lo), at(hi)
+            vals.append(a + frac * (b - a))
+        out[key] = vals
     return out
+
+
+def exact_quantiles(df: DataFrame, col: str, qs, tie_cols=()) -> list:
+    """Exact quantiles of ``col`` with linear interpolation (a list of floats, None for an empty input).
+
+    ``tie_cols`` is accepted for callers that order ties; quantiles do not
+    depend on the order among equal values.
+    """
+    got = grouped_quantiles(df, (), col, qs)
+    return got.get((), [None for _ in qs])

@@ -12,7 +12,7 @@ from shopcast.operators import features as FE
 from shopcast.operators import models as MO
 from shopcast.operators import rollout as RO
 from shopcast.operators import timeseries as TS
-from shopcast.operators.ranking import exact_quantiles, global_rank
+from shopcast.operators.ranking import exact_quantiles, global_rank, grouped_quantiles
 
 
 def _frame(spark, X, y, names):
@@ -77,6 +77,20 @@ def test_global_rank_and_quantiles_match_numpy(spark):
     assert qs == pytest.approx(list(np.quantile(vals, [0.2, 0.25, 0.5, 0.8])))
 
 
+def test_grouped_quantiles_with_a_hot_value_match_numpy(spark):
+    """One group is mostly one value, one holds a single value, one only nulls; NumPy agrees."""
+    rng = np.random.default_rng(7)
+    groups = {"hot": np.concatenate([np.full(700, 3.0), rng.normal(size=300)]),
+              "wide": rng.normal(scale=100, size=400), "single": np.array([42.0])}
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("hot", None), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = grouped_quantiles(df, ("g",), "v", qs, partitions=5)
+    assert set(got) == {("hot",), ("wide",), ("single",)}
+    for g, vs in groups.items():
+        assert got[(g,)] == pytest.approx(list(np.quantile(vs, qs)), rel=1e-12)
+
+
 def _series(spark, n=500, seed=5, gaps=True):
     rng = np.random.default_rng(seed)
     start = dt.date(2020, 1, 1)
