@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcast.functions import measures as M
+from shopcast.functions.labels import normalize_label, sql_normalize
 from shopcast.operators.ranking import exact_quantiles, global_rank
 from shopcast.session import materialize
 
@@ -152,6 +153,55 @@ FROM cells JOIN sz ON cells.cohort_year = sz.cohort_year
 """
 
 
+def activation_by_channel(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """First-year activation of each sign-up year's customers by acquisition channel.
+
+    A buyer is a customer with an order that has at least one line.
+    ``buyers_year0`` bought in the calendar year of sign-up (the cohort's
+    offset 0), ``buyers_ever`` bought at any time, and ``mean_days_to_first``
+    averages the days from sign-up to the first order over buyers whose first
+    order is not before sign-up.  Orders are reduced to one row per customer
+    (first date and the set of order years, both partial aggregates) before
+    meeting the customers, so a heavy buyer adds one row.
+    """
+    with_lines = orders.join(items.select("order_id"), "order_id", "left_semi")
+    per_customer = with_lines.groupBy("customer_id").agg(
+        F.min("order_date").alias("_first"), F.collect_set(F.year("order_date")).alias("_years"))
+    c = (customers.where(F.col("signup_date").isNotNull())
+         .select("customer_id", "signup_date", F.year("signup_date").alias("cohort_year"),
+                 normalize_label("acquisition_channel").alias("acquisition_channel")))
+    df = c.join(per_customer, "customer_id", "left")
+    gap = F.datediff("_first", "signup_date")
+    agg = df.groupBy("cohort_year", "acquisition_channel").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.coalesce(F.array_contains("_years", F.col("cohort_year")), F.lit(False))).alias("buyers_year0"),
+        F.count("_first").alias("buyers_ever"),
+        F.avg(F.when(gap >= 0, gap)).alias("mean_days_to_first"))
+    return agg.select("cohort_year", "acquisition_channel", "customers", "buyers_year0",
+                      M.pct("buyers_year0", "customers").alias("activation_pct"), "buyers_ever",
+                      M.pct("buyers_ever", "customers").alias("ever_pct"), "mean_days_to_first")
+
+
+ACTIVATION_BY_CHANNEL_SQL = f"""
+WITH b AS (SELECT o.customer_id, min(o.order_date) AS first_date FROM shop_orders o
+           WHERE o.order_id IN (SELECT order_id FROM order_items) GROUP BY 1),
+y AS (SELECT DISTINCT o.customer_id, year(o.order_date) AS y FROM shop_orders o
+      WHERE o.order_id IN (SELECT order_id FROM order_items)),
+c AS (SELECT customer_id, signup_date, CAST(year(signup_date) AS INTEGER) AS cohort_year,
+             {sql_normalize('acquisition_channel')} AS acquisition_channel
+      FROM customers WHERE signup_date IS NOT NULL),
+j AS (SELECT c.*, b.first_date,
+             EXISTS (SELECT 1 FROM y WHERE y.customer_id = c.customer_id AND y.y = c.cohort_year) AS year0
+      FROM c LEFT JOIN b ON c.customer_id = b.customer_id)
+SELECT cohort_year, acquisition_channel, count(*) AS customers, count(*) FILTER (WHERE year0) AS buyers_year0,
+       count(*) FILTER (WHERE year0) * 100.0 / count(*) AS activation_pct,
+       count(first_date) AS buyers_ever, count(first_date) * 100.0 / count(*) AS ever_pct,
+       avg(CASE WHEN first_date >= signup_date THEN CAST(first_date - signup_date AS DOUBLE) END)
+         AS mean_days_to_first
+FROM j GROUP BY 1, 2
+"""
+
+
 def retention_curve(cohorts: DataFrame) -> DataFrame:
     """Unweighted mean retention per offset over the cohort cells present."""
     return cohorts.groupBy("offset").agg(F.avg("retention_pct").alias("retention_pct"),

@@ -34,6 +34,11 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return customers.cohort_retention(t["order_items"], t["shop_orders"], t["customers"])
 
 
+def activation_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    t = shop_tables(spark, root, ("order_items", "shop_orders", "customers"))
+    return customers.activation_by_channel(t["order_items"], t["shop_orders"], t["customers"])
+
+
 def retention_curve(spark: SparkSession, root: str) -> DataFrame:
     return customers.retention_curve(cohort_retention(spark, root))
 

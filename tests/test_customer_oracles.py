@@ -14,6 +14,7 @@ CASES = {
     "cohort_retention": (plans.cohort_retention, customers.COHORT_RETENTION_SQL),
     "retention_curve": (plans.retention_curve, customers.RETENTION_CURVE_SQL),
     "cohort_matrix": (plans.cohort_matrix, customers.COHORT_MATRIX_SQL),
+    "activation_by_channel": (plans.activation_by_channel, customers.ACTIVATION_BY_CHANNEL_SQL),
 }
 
 
