@@ -1,4 +1,4 @@
-"""Session helpers: the checkpoint folder used to cut long lineages."""
+"""Session helpers: recommended runtime settings and the checkpoint folder used to cut long lineages."""
 
 from __future__ import annotations
 
@@ -7,6 +7,31 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+# Runtime settings the jobs are planned around on large inputs: adaptive execution re-plans joins
+# from measured sizes, splits skewed join partitions (a customer or product holding a large share
+# of rows) and coalesces small shuffle partitions; scans and shuffles aim at ~256 MB partitions.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def apply_recommended_conf(spark: SparkSession) -> dict:
+    """Set each recommended runtime setting the session leaves unset; return what was set.
+
+    Settings given explicitly (cluster defaults, ``--conf``, earlier ``conf.set``) are kept.
+    """
+    given = spark.conf.getAll
+    applied = {k: v for k, v in RECOMMENDED_CONF.items() if k not in given}
+    for key, value in applied.items():
+        spark.conf.set(key, value)
+    return applied
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one only where none is set.
 
