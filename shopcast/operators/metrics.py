@@ -710,6 +710,54 @@ FROM j, m
 """
 
 
+def sku_inventory_risk(inventory: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stockout loss and overstock per product, ranked within its category.
+
+    Inventory rows as given (category and segment normalised).  Per product:
+    snapshot rows, units sold, stockout days and overstock months summed, mean
+    sell-through, and revenue per unit from all of its order lines (gross /
+    quantity, null without units).  lost_sales_proxy sums stockout days x
+    units sold / 30 x revenue per unit over the product's snapshot rows.
+    Ranks run within the category (descending, nulls last, ties by product id),
+    so the SKUs to restock and those to clear can be read side by side.
+    """
+    rpu = (lines.groupBy("product_id").agg(F.sum("gross").alias("_g"), F.sum("quantity").alias("_q"))
+           .select("product_id", M.ratio("_g", "_q").alias("revenue_per_unit")))
+    inv = _inventory_month(inventory).join(rpu, "product_id", "left")
+    proxy = F.col("stockout_days") * F.col("units_sold") / F.lit(30.0) * F.col("revenue_per_unit")
+    df = inv.groupBy("product_id", "category", "segment").agg(
+        F.count(F.lit(1)).alias("snapshots"), F.sum("units_sold").cast("bigint").alias("units_sold"),
+        F.sum("stockout_days").cast("bigint").alias("stockout_days"),
+        F.sum("overstock_flag").cast("bigint").alias("overstock_months"),
+        F.avg("sell_through_rate").alias("sell_through"), F.first("revenue_per_unit").alias("revenue_per_unit"),
+        F.sum(proxy).alias("lost_sales_proxy"))
+    by_cat = Window.partitionBy("category")
+    return df.withColumns({
+        "proxy_rank": F.row_number().over(by_cat.orderBy(F.col("lost_sales_proxy").desc_nulls_last(),
+                                                         F.col("product_id"))),
+        "overstock_rank": F.row_number().over(by_cat.orderBy(F.col("overstock_months").desc_nulls_last(),
+                                                             F.col("product_id")))})
+
+
+SKU_INVENTORY_RISK_SQL = f"""
+WITH {LINES_CTE},
+r AS (SELECT product_id, CASE WHEN sum(quantity) <> 0
+                              THEN CAST(sum(gross) AS DOUBLE) / CAST(sum(quantity) AS DOUBLE) END AS rpu
+      FROM lines GROUP BY 1),
+a AS (SELECT i.product_id, {N('i.category')} AS category, {N('i.segment')} AS segment, count(*) AS snapshots,
+             CAST(sum(i.units_sold) AS BIGINT) AS units_sold, CAST(sum(i.stockout_days) AS BIGINT) AS stockout_days,
+             CAST(sum(i.overstock_flag) AS BIGINT) AS overstock_months, avg(i.sell_through_rate) AS sell_through,
+             any_value(r.rpu) AS revenue_per_unit,
+             sum(i.stockout_days * i.units_sold / 30.0 * r.rpu) AS lost_sales_proxy
+      FROM inventory i LEFT JOIN r ON i.product_id = r.product_id GROUP BY 1, 2, 3)
+SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY lost_sales_proxy DESC NULLS LAST, product_id)
+               AS INTEGER) AS proxy_rank,
+       CAST(row_number() OVER (PARTITION BY category ORDER BY overstock_months DESC NULLS LAST, product_id)
+            AS INTEGER) AS overstock_rank
+FROM a
+"""
+
+
 def inventory_category_summary(lost: DataFrame) -> DataFrame:
     """Rank categories by estimated stockout loss and by overstock months."""
     df = lost.groupBy("category").agg(

@@ -258,7 +258,7 @@ def export_trees(fm: FittedModel) -> FittedModel:
     """Read the fitted trees' nodes from the model's saved form into plain arrays."""
     spark = train_session(fm)
     path = scratch_path(spark, f"model-{fm.family}-{fm.target}")
-    fm.spark_model.write().overwrite().save(path)
+    fm.spark_model.write().save(path)
     nodes = spark.read.parquet(f"{path}/data").select(
         "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
         "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold").collect()
@@ -319,11 +319,11 @@ def save_model(fm: FittedModel, path: str) -> str:
     """Save a fitted model: the MLlib model (trees) or its parameters, plus a JSON manifest."""
     spark = train_session(fm)
     if fm.spark_model is not None:
-        fm.spark_model.write().overwrite().save(f"{path}/model")
+        fm.spark_model.write().save(f"{path}/model")
     params = fm.export()
     params["trees"] = None
     spark.createDataFrame([(json.dumps(params), json.dumps(fm.manifest()))], "params string, manifest string") \
-        .coalesce(1).write.mode("overwrite").json(f"{path}/manifest")
+        .coalesce(1).write.mode("errorifexists").json(f"{path}/manifest")
     return path
 
 
@@ -353,22 +353,7 @@ def fit_models(train: DataFrame, features, targets, family: str, stage: str = ""
     Boosting runs one small job per round, so fitting the targets side by
     side keeps the cluster busy instead of waiting on one chain of jobs.
     """
-    from pyspark import InheritableThread
-
-    results: dict = {}
-    errors: list = []
-
-    def work(target):
-        try:
-            results[target] = fit_model(train, features, target, family, stage, seed, params)
-        except Exception as exc:  # surfaced below, after all threads end
-            errors.append(exc)
-
-    threads = [InheritableThread(target=work, args=(t,)) for t in targets]
-    for th in threads:
-        th.start()
-    for th in threads:
-        th.join()
-    if errors:
-        raise errors[0]
-    return {t: results[t] for t in targets}
+    from shopcast.session import run_concurrently
+
+    return run_concurrently({t: (lambda t=t: fit_model(train, features, t, family, stage, seed, params))
+                             for t in targets})

@@ -91,6 +91,10 @@ def region_revenue(spark: SparkSession, root: str) -> DataFrame:
     return metrics.region_revenue(_lines(spark, root), read_table(spark, root, "geography"))
 
 
+def sku_inventory_risk(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.sku_inventory_risk(read_table(spark, root, "inventory"), _lines(spark, root))
+
+
 def region_monthly(spark: SparkSession, root: str) -> DataFrame:
     return metrics.region_monthly(_lines(spark, root), read_table(spark, root, "geography"))
 

@@ -32,6 +32,34 @@ def apply_recommended_conf(spark: SparkSession) -> dict:
     return applied
 
 
+def run_concurrently(tasks: dict) -> dict:
+    """Run each callable of ``tasks`` in its own thread and return {name: result}.
+
+    Spark jobs submitted from several threads run side by side, so small
+    jobs (a catalogue table, a second model target) fill the cluster while a
+    large one runs.  The first error is raised after every thread has ended.
+    """
+    from pyspark import InheritableThread
+
+    results: dict = {}
+    errors: list = []
+
+    def work(name, fn):
+        try:
+            results[name] = fn()
+        except Exception as exc:  # raised below, after all threads end
+            errors.append(exc)
+
+    threads = [InheritableThread(target=work, args=(n, f)) for n, f in tasks.items()]
+    for th in threads:
+        th.start()
+    for th in threads:
+        th.join()
+    if errors:
+        raise errors[0]
+    return {n: results[n] for n in tasks}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one only where none is set.
 

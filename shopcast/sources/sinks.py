@@ -1,4 +1,9 @@
-"""Writing result tables: CSV reports, Parquet tables and the forecast export."""
+"""Writing result tables: CSV reports, Parquet tables and the forecast export.
+
+Writers never replace an existing path (a write to a folder that exists
+fails), so a job cannot delete data it did not make; give each run a new
+output folder.
+"""
 
 from __future__ import annotations
 
@@ -27,7 +32,7 @@ def report_sink(df: DataFrame, path: str, fmt: str = "csv", single_file: bool =
     out = _csv_ready(df) if fmt == "csv" else df
     if single_file:
         out = out.coalesce(1)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:
@@ -37,7 +42,7 @@ def report_sink(df: DataFrame, path: str, fmt: str = "csv", single_file: bool =
 
 def table_sink(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write a (possibly large) table as Parquet, optionally partitioned."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -58,5 +63,5 @@ def forecast_export(forecast: DataFrame, template: DataFrame, path: str | None =
                    F.col("cogs").alias("COGS")))
     if path is not None:
         (out.select(F.date_format("Date", "yyyy-MM-dd").alias("Date"), "Revenue", "COGS")
-         .coalesce(1).write.mode("overwrite").option("header", True).csv(path))
+         .coalesce(1).write.mode("errorifexists").option("header", True).csv(path))
     return out
