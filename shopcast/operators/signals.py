@@ -21,9 +21,13 @@ from shopcast.operators.timeseries import DAILY_HISTORY_SQL_CTE
 N = sql_normalize
 
 
-def history_days(lines: DataFrame) -> DataFrame:
-    """Every calendar day from the first to the last order date with lines."""
-    b = lines.agg(F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))
+def history_days(lines: DataFrame, date_col: str = "order_date") -> DataFrame:
+    """Every calendar day from the first to the last order date with lines.
+
+    ``lines`` may be any frame of dated lines, or a day-grain frame derived
+    from them (``date_col='date'``), which lets one plan share the lines join.
+    """
+    b = lines.agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
     return b.select(F.explode(F.sequence("_lo", "_hi")).alias("date"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shopcast.functions import measures as M
 from shopcast.functions.calendar import calendar_columns
+from shopcast.session import materialize
 
 TARGETS = ("revenue", "cogs")
 LAGS = (1, 7, 14, 28, 30, 60, 90, 365)
@@ -46,8 +47,14 @@ def calendar_spine(days: DataFrame, keys=(), start=None, end=None) -> DataFrame:
 
 
 def daily_history(lines: DataFrame, keys=()) -> DataFrame:
-    """Gap-filled daily series: days without lines keep null revenue and cogs."""
-    daily = daily_totals(lines, keys)
+    """Gap-filled daily series: days without lines keep null revenue and cogs.
+
+    The day-grain totals are written once to the session's checkpoint folder:
+    the calendar spine needs their date range and the gap filling joins them
+    back, and without the written table each branch would repeat the lines
+    join, the largest shuffle of the plan.
+    """
+    daily = materialize(daily_totals(lines, keys), "daily-totals")
     spine = calendar_spine(daily, keys)
     df = spine.join(daily, [*keys, "date"], "left")
     return df.withColumn("has_lines", F.col("revenue").isNotNull())
@@ -67,8 +74,12 @@ DAILY_HISTORY_BUILD_SQL = f"WITH {DAILY_HISTORY_SQL_CTE} SELECT date, revenue, c
 
 
 def observed_days(lines: DataFrame, keys=()) -> DataFrame:
-    """Days with lines only (no gap filling), as the baselines use them."""
-    return daily_totals(lines, keys)
+    """Days with lines only (no gap filling), as the baselines use them.
+
+    Written once to the checkpoint folder: the baselines split, window and
+    self-join these days, and each branch would otherwise repeat the lines join.
+    """
+    return materialize(daily_totals(lines, keys), "observed-days")
 
 
 def missing_dates(days_with_lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopcast.operators import seasonality, signals, timeseries
 from shopcast.plans.business import _lines
+from shopcast.session import materialize
 from shopcast.sources.tables import read_table
 
 
@@ -22,7 +23,7 @@ def missing_dates(spark: SparkSession, root: str) -> DataFrame:
     items, orders = read_table(spark, root, "order_items"), read_table(spark, root, "shop_orders")
     days = orders.join(items.select("order_id").distinct(), "order_id", "left_semi").select(
         orders["order_date"].alias("date")).distinct()
-    return timeseries.missing_dates(days)
+    return timeseries.missing_dates(materialize(days, "days-with-lines"))
 
 
 def series_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -94,13 +95,16 @@ def inventory_daily(spark: SparkSession, root: str, lag_months: int = 0) -> Data
 
 def daily_signals(spark: SparkSession, root: str) -> DataFrame:
     """The 43 daily signals on every day of the sales history."""
-    lines = _lines(spark, root)
-    days = signals.history_days(lines)
+    # The day range comes from the day-grain order signals, written once, so the lines join
+    # (the largest shuffle of the plan) is not repeated by every branch that needs the days.
+    orders = materialize(signals.order_daily(_lines(spark, root), read_table(spark, root, "payments")),
+                         "order-signals")
+    days = signals.history_days(orders, "date")
     sources = {
         "promo": signals.promo_calendar(days, read_table(spark, root, "promotions")),
         "inventory": signals.inventory_daily(days, read_table(spark, root, "inventory")),
         "web": signals.web_daily(read_table(spark, root, "web_traffic")),
-        "orders": signals.order_daily(lines, read_table(spark, root, "payments")),
+        "orders": orders,
         "returns": signals.returns_daily(read_table(spark, root, "returns")),
         "reviews": signals.reviews_daily(read_table(spark, root, "reviews")),
         "shipments": signals.shipments_daily(read_table(spark, root, "shipments")),

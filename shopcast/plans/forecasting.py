@@ -139,8 +139,8 @@ def blend_comparison(spark: SparkSession, root: str) -> DataFrame:
 def category_baselines(spark: SparkSession, root: str) -> DataFrame:
     """Level and seasonal-naive revenue baselines per product category, scored on its last 365 days."""
     lines = _lines(spark, root).where(F.col("category").isNotNull())
-    days = lines.groupBy("category", F.col("order_date").alias("date")).agg(
-        F.sum("gross").cast("double").alias("revenue"))
+    days = materialize(lines.groupBy("category", F.col("order_date").alias("date")).agg(
+        F.sum("gross").cast("double").alias("revenue")), "category-days")
     long = B.to_long(days, ("category",), ("revenue",))
     preds = B.level_baselines(long, ("category",)).unionByName(B.seasonal_naive(long, ("category",)))
     return E.forecast_metrics(preds, ("category", "model")).select("category", "model", "mae", "rmse", "r2")
@@ -484,8 +484,8 @@ def _category_history(spark: SparkSession, root: str) -> DataFrame:
     """Gap-filled daily revenue and cost per category, up to the overall last order date."""
     keys = ("category",)
     lines = _lines(spark, root).where(F.col("category").isNotNull())
-    daily = TS.daily_totals(lines, keys)
-    last = lines.agg(F.max("order_date")).collect()[0][0]
+    daily = materialize(TS.daily_totals(lines, keys), "category-daily")
+    last = daily.agg(F.max("date")).collect()[0][0]
     return TS.calendar_spine(daily, keys, end=last).join(daily, [*keys, "date"], "left")
 
 
