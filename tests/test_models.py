@@ -85,10 +85,12 @@ def test_grouped_quantiles_with_a_hot_value_match_numpy(spark):
     rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("hot", None), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = grouped_quantiles(df, ("g",), "v", qs, partitions=5)
-    assert set(got) == {("hot",), ("wide",), ("single",)}
-    for g, vs in groups.items():
-        assert got[(g,)] == pytest.approx(list(np.quantile(vs, qs)), rel=1e-12)
+    # small_group=0 sends every group through the distributed ranking; 50 splits them between both paths.
+    for small_group in (250_000, 50, 0):
+        got = grouped_quantiles(df, ("g",), "v", qs, partitions=5, small_group=small_group)
+        assert set(got) == {("hot",), ("wide",), ("single",)}
+        for g, vs in groups.items():
+            assert got[(g,)] == pytest.approx(list(np.quantile(vs, qs)), rel=1e-12), (small_group, g)
 
 
 def _series(spark, n=500, seed=5, gaps=True):
