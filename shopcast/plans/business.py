@@ -197,15 +197,18 @@ def business_metrics_report(spark: SparkSession, root: str, output: str | None =
     from pyspark.sql import functions as F
 
     from shopcast.operators import seasonality, timeseries
-    from shopcast.session import scratch_path
+    from shopcast.session import run_concurrently, scratch_path
     from shopcast.sources.sinks import report_sink, table_sink
 
     out = output or scratch_path(spark, "business_metrics")
     t = shop_tables(spark, root)
-    table_sink(views.sales_lines(t["order_items"], t["shop_orders"], t["products"]), f"{out}/views/lines")
-    table_sink(views.returns_enriched(t["returns"], t["products"], t["shop_orders"], t["geography"]),
-               f"{out}/views/returns")
-    table_sink(views.review_experience(t["reviews"], t["products"], t["shipments"]), f"{out}/views/reviews")
+    view_frames = {
+        "lines": views.sales_lines(t["order_items"], t["shop_orders"], t["products"]),
+        "returns": views.returns_enriched(t["returns"], t["products"], t["shop_orders"], t["geography"]),
+        "reviews": views.review_experience(t["reviews"], t["products"], t["shipments"]),
+    }
+    # Independent writes run as concurrent Spark jobs.
+    run_concurrently({n: (lambda n=n, df=df: table_sink(df, f"{out}/views/{n}")) for n, df in view_frames.items()})
     lines = spark.read.parquet(f"{out}/views/lines")
     cat_monthly = metrics.category_monthly(lines)
     lost = metrics.lost_sales(t["inventory"], cat_monthly)
@@ -231,9 +234,11 @@ def business_metrics_report(spark: SparkSession, root: str, output: str | None =
         "portfolio_quadrants": metrics.portfolio_quadrants(t["order_items"], t["products"]),
         "peak_trough": metrics.peak_trough(metrics.sales_monthly(lines)),
     }
+    paths = run_concurrently({n: (lambda n=n, df=df: report_sink(df, f"{out}/metrics/{n}"))
+                              for n, df in tables.items()})
     parts = []
-    for name, df in tables.items():
-        path = report_sink(df, f"{out}/metrics/{name}")
+    for name in tables:
+        path = paths[name]
         back = spark.read.option("header", True).csv(path)
         parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"))
