@@ -23,7 +23,7 @@ from shopcast.operators import rollout as RO
 from shopcast.operators import timeseries as TS
 from shopcast.plans.business import _lines
 from shopcast.plans.daily import daily_signals as _daily_signals
-from shopcast.session import materialize, scratch_path
+from shopcast.session import materialize, run_concurrently, scratch_path
 from shopcast.sources.sinks import forecast_export, report_sink, table_sink
 from shopcast.sources.tables import read_table
 
@@ -318,21 +318,10 @@ def feature_model_comparison(spark: SparkSession, root: str, output: str | None
     rows = TS.cutoff_flag(TS.usable_rows(materialize(wide)), cutoff)
     train, valid = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validation")
     parts = []
-    fitted: dict = {}
-    from pyspark import InheritableThread
-
-    def fit_family(family):
-        fitted[family] = MO.fit_models(train, names, TS.TARGETS, family)
-
-    threads = [InheritableThread(target=fit_family, args=(f,)) for f in ("linear", "ridge", "forest", "boosted")]
-    for th in threads:
-        th.start()
-    for th in threads:
-        th.join()
-    missing = [f for f in ("linear", "ridge", "forest", "boosted") if f not in fitted]
-    if missing:
-        raise RuntimeError(f"model fitting failed for {missing}")
-    for family in ("linear", "ridge", "forest", "boosted"):
+    families = ("linear", "ridge", "forest", "boosted")
+    # The families are fitted side by side as concurrent Spark jobs; the first failure is raised.
+    fitted = run_concurrently({f: (lambda f=f: MO.fit_models(train, names, TS.TARGETS, f)) for f in families})
+    for family in families:
         for target in TS.TARGETS:
             m = fitted[family][target]
             parts.append(m.predict(valid.where(F.col(target).isNotNull())).select(
