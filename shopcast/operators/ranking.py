@@ -1,10 +1,13 @@
 """Distributed global ranks and exact quantiles.
 
-A window with no partition key would pull every row into one task.  Here the
-rows are range-partitioned and sorted on the order keys, each row gets its
-position inside its partition, the result is checkpointed so later steps see
-exactly the same partitions, and per-partition row counts (one number per
-partition) give each partition's offset.
+A window with no partition key would pull every row into one task.  For a
+rank, the rows are range-partitioned and sorted on the order keys, each row
+gets its position inside its partition, the result is written so later steps
+see exactly the same partitions, and per-partition row counts (one number per
+partition) give each partition's offset.  Quantiles need positions, not
+ranks: equal values are counted first, then a group with few distinct values
+finishes in Spark's exact percentile over those counts, and a larger one uses
+the same range-partitioned scheme with running counts instead of row numbers.
 """
 
 from __future__ import annotations
