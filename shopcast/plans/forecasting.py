@@ -42,12 +42,17 @@ def _memo(spark: SparkSession, key: tuple, build):
 # ---------------------------------------------------------------- series
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
-    """Gap-filled daily history: date, revenue, cogs (null on days without lines)."""
-    return TS.daily_history(_lines(spark, root)).select("date", "revenue", "cogs")
+    """Gap-filled daily history: date, revenue, cogs (null on days without lines).
+
+    Its day totals are a written table, kept for the life of the application.
+    """
+    return _memo(spark, ("history", root),
+                 lambda: TS.daily_history(_lines(spark, root)).select("date", "revenue", "cogs"))
 
 
 def _observed(spark: SparkSession, root: str) -> DataFrame:
-    return TS.observed_days(_lines(spark, root))
+    """Days with lines (a written table, kept for the life of the application)."""
+    return _memo(spark, ("observed", root), lambda: TS.observed_days(_lines(spark, root)))
 
 
 def _long(spark: SparkSession, root: str) -> DataFrame:
