@@ -21,7 +21,7 @@ _IN = LENGTH - ANCHOR + 1
 #: A text is searched in pieces of so many starts.
 _PIECE = 1 << 22
 #: Bytes of passages that are sorted together.
-BUCKET_BYTES = 4_000_000
+BUCKET_BYTES = 2_000_000
 
 
 def _words(text: np.ndarray) -> np.ndarray:
@@ -72,9 +72,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     until = np.append(change, n - 1)[np.searchsorted(change, np.arange(n))]  # last place of the run of equal bytes
     after = np.where(until + 1 < n, text[np.minimum(until + 1, n - 1)].astype("i2"), -1)
     larger = after < text  # than the successor; the text's end is smaller than any byte
-    words = _words(np.concatenate([text, np.zeros(LENGTH + 8, "u1")]))
+    beginnings = np.ndarray(n, f"S{LENGTH + 4}", np.concatenate([text, np.zeros(LENGTH + 4, "u1")]), strides=(1,))
     direct = np.flatnonzero(~larger)
-    direct = direct[np.lexsort([words[direct + at] for at in range((LENGTH - 1) // 8 * 8, -1, -8)])]
+    direct = direct[beginnings[direct].argsort()]
     direct = np.split(direct, np.searchsorted(text[direct], np.arange(1, 256)))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     if n and larger[n - 1]:
