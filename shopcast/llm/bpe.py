@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopcast.llm.words import numbered_words
-from shopcast.session import materialize
 
 #: Words as the byte-level BPE vocabularies expect them: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,51 +44,44 @@ def _token_bytes(ranks: bytes) -> pa.Array:
     return pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_binary())
 
 
-def _split_blocks(docs: DataFrame, buckets: int, pattern: str, block_chars: int) -> DataFrame:
-    """Documents as word numbers, and each block's distinct words in ``buckets`` packs.
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small whole numbers, compressed byte by byte."""
+    return zlib.compress(np.asarray(numbers, "<u4").view("u1").reshape(-1, 4).T.tobytes(), 1)
 
-    A block is a run of whole documents of one task.  Its words are numbered
-    pack by pack, so the packs in order are its dictionary.
-    """
-    schema = "block long, bucket int, words array<string>, row int, id long, codes binary"
-    types = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("words", pa.list_(pa.string())), ("row", pa.int32()), ("id", pa.int64()), ("codes", pa.binary())])
-    split = regex.compile(pattern).findall
-
-    def batch(**columns) -> pa.RecordBatch:
-        n = len(columns["block"])
-        return pa.RecordBatch.from_arrays([pa.array(columns.get(f.name, [None] * n), f.type) for f in types], schema=types)
-
-    def close(block: int, numbers: dict, ids: list, parts: list) -> Iterator[pa.RecordBatch]:
-        words = list(numbers)
-        bucket = np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), "int64", len(words))
-        order = np.argsort(bucket, kind="stable")
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), "u1").reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_chars: int) -> Iterator[tuple[int, list[str], list[int], list[np.ndarray]]]:
+    """(block, words, ids, codes): runs of whole documents of one task, with their distinct words, commonest first."""
+    split, part, done = regex.compile(pattern).findall, 0, 0
+    chars, numbers, ids, parts = 0, {}, [], []
+
+    def close() -> tuple[int, list[str], list[int], list[np.ndarray]]:
+        uses = np.bincount(np.concatenate(parts), minlength=len(numbers))
+        order, words = np.argsort(-uses, kind="stable"), list(numbers)
         renumbered = np.empty(len(words), "<u4")
         renumbered[order] = np.arange(len(words))
-        for at in range(0, len(ids), 1000):
-            rows = range(at, min(at + 1000, len(ids)))
-            codes = [zlib.compress(renumbered[parts[i]].view("u1").reshape(-1, 4).T.tobytes(), 1) for i in rows]
-            yield batch(block=[block] * len(rows), row=list(rows), id=[ids[i] for i in rows], codes=codes)
-        used, start = np.unique(bucket[order], return_index=True)
-        packs = [[words[i] for i in part] for part in np.split(order, start[1:])] if len(used) else []
-        yield batch(block=[block] * len(used), bucket=used, words=packs)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, chars, numbers, ids, parts = None, 0, {}, [], []
-        for b in batches:
-            for doc_id, text, part in zip(b["id"].to_pylist(), b["text"], b["part"].to_pylist(), strict=True):
-                block = part << 32 if block is None else block
-                text = text.as_py()
-                numbers, codes, _ = numbered_words([text], split, numbers)
-                ids.append(doc_id)
-                parts.append(codes)
-                chars += len(text or "")
-                if chars >= block_chars or len(ids) >= 1_000_000:
-                    yield from close(block, numbers, ids, parts)
-                    block, chars, numbers, ids, parts = block + 1, 0, {}, [], []
-        if ids:
-            yield from close(block, numbers, ids, parts)
-
-    return docs.withColumn("part", F.spark_partition_id().cast("long")).mapInArrow(run, schema)
+        return part << 32 | done, [words[i] for i in order], ids, [renumbered[c] for c in parts]
+
+    for b in batches:
+        part = b["part"][0].as_py() if len(b) else part
+        for doc_id, text in zip(b["id"].to_pylist(), b["text"], strict=True):
+            text = text.as_py()
+            numbers, codes, _ = numbered_words([text], split, numbers)
+            ids.append(doc_id)
+            parts.append(codes)
+            chars += len(text or "")
+            if chars >= block_chars or len(ids) >= 1_000_000:
+                yield close()
+                done, chars, numbers, ids, parts = done + 1, 0, {}, [], []
+    if ids:
+        yield close()
+
+
+def _buckets(words: list[str], buckets: int) -> np.ndarray:
+    return np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), "int64", len(words))
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -99,48 +91,76 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     without special tokens.  The distinct words of a block of documents are
     shuffled by word, so that one task meets all blocks' copies of a word and
     encodes it once.  The ids return to the block, whose documents hold the
-    positions as word numbers.
+    positions as word numbers.  A word takes part once per block, however common
+    it is.
 
-    A word takes part once per block, however common it is.  Blocks are written
-    before they are used, so a lost executor cannot number words anew.  Null
-    and empty texts have no ids; repeated rows stay; ids are whole numbers or
-    null; an empty table gives no rows; other columns are ignored.
+    ``docs`` is read twice, for the words and for the positions, and must give
+    the same rows in the same order each time, as written files do; a block
+    whose words differ ends the job.
+
+    Null and empty texts have no ids; repeated rows stay; ids are whole numbers
+    or null; an empty table gives no rows; other columns are ignored.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    columns = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    blocks = materialize(_split_blocks(columns, buckets, pattern, block_chars), "bpe-blocks")
+    columns = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn("part", F.spark_partition_id().cast("long"))
     small = np.dtype("<u2" if len(_tokens(ranks)) <= 1 << 16 else "<u4").str
 
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, found, _, _ in _blocks(batches, pattern, block_chars):
+            bucket = _buckets(found, buckets)
+            order = np.argsort(bucket, kind="stable")
+            used, start = np.unique(bucket[order], return_index=True)
+            packs = [[found[i] for i in own] for own in (np.split(order, start[1:]) if len(used) else [])]
+            rows = [pa.array([block] * len(used), pa.int64()), pa.array(used, pa.int32()), pa.array([_packed([len(w) for w in p]) for p in packs], pa.binary()), pa.array([zlib.compress("".join(p).encode(), 1) for p in packs], pa.binary())]
+            yield pa.RecordBatch.from_arrays(rows, names=["block", "bucket", "lengths", "words"])
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, known = _encoding(ranks, pattern), {}
         for b in batches:
             counts, ids = [], []
-            for words in b["words"].to_pylist():
-                found = []
-                for w in words:
+            for lengths, text in zip(b["lengths"].to_pylist(), b["words"].to_pylist(), strict=True):
+                ends = np.cumsum(_unpacked(lengths)).tolist()
+                text, found = zlib.decompress(text).decode(), []
+                for w in (text[a:z] for a, z in zip([0, *ends], ends)):
                     if (x := known.get(w)) is None:
                         x = known[w] = np.array(encoding.encode_ordinary(w), small)
                     found.append(x)
-                counts.append(np.fromiter(map(len, found), "<u4", len(found)).tobytes())
+                counts.append(_packed([*map(len, found)]))
                 ids.append(np.concatenate(found).tobytes())
             yield pa.RecordBatch.from_arrays([b["block"], b["bucket"], pa.array(counts, pa.binary()), pa.array(ids, pa.binary())], names=["block", "bucket", "counts", "ids"])
 
-    packs = blocks.where("bucket is not null").select("block", "bucket", "words").repartition(buckets, "bucket")
-    encoded = packs.mapInArrow(encode, "block long, bucket int, counts binary, ids binary")
-    texts = blocks.where("bucket is null").select("block", "row", "id", "codes")
+    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["block", "row", "ids", "sizes", "codes"]
+        types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
+        for block, found, ids, codes in _blocks(batches, pattern, block_chars):
+            rows = [(block, -1, None, None, _packed(_buckets(found, buckets)))]  # tells which pack has each word
+            for at in range(0, len(ids), 64):
+                own = codes[at : at + 64]
+                rows.append((block, at, ids[at : at + 64], [len(c) for c in own], _packed(np.concatenate(own))))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names=names)
 
     def place(texts: pa.Table, packs: pa.Table) -> pa.Table:
-        packs = packs.sort_by("bucket")
-        counts = np.frombuffer(b"".join(packs["counts"].to_pylist()), "<u4")
+        packs, texts = packs.sort_by("bucket"), texts.sort_by("row")
+        counts = [_unpacked(c) for c in packs["counts"].to_pylist()]
+        bucket = _unpacked(texts["codes"][0].as_py())
+        if [len(c) for c in counts] != np.unique(bucket, return_counts=True)[1].tolist():
+            raise ValueError("the documents changed between two reads; write them to a table first")
         flat = np.frombuffer(b"".join(packs["ids"].to_pylist()), small).astype("int32")
-        word_ids = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype("int32"), flat)
-        rows = []
-        for codes in texts["codes"]:
-            raw = np.frombuffer(zlib.decompress(codes.as_py()), "u1")
-            rows.append(word_ids.take(pa.array(raw.reshape(4, -1).T.copy().view("<u4").ravel())).flatten())
-        ends = np.concatenate([[0], np.cumsum([len(x) for x in rows])]).astype("int32")
-        return pa.table({"id": texts["id"], "ids": pa.ListArray.from_arrays(ends, pa.concat_arrays(rows) if rows else pa.array([], "int32"))})
-
+        ends = np.concatenate([[0], *counts]).cumsum().astype("int32")
+        word_ids = pa.ListArray.from_arrays(ends, flat)
+        at = np.empty(len(bucket), "int64")
+        at[np.argsort(bucket, kind="stable")] = np.arange(len(bucket))
+        texts, own_ids = texts.slice(1), []
+        for codes in texts["codes"].to_pylist():
+            own_ids.append(word_ids.take(pa.array(at[_unpacked(codes)])))
+        sizes = np.array([n for row in texts["sizes"].to_pylist() for n in row], "int64")
+        ids = pa.chunked_array(own_ids).combine_chunks()
+        starts = ids.offsets.to_numpy()[np.concatenate([[0], np.cumsum(sizes)])]
+        return pa.table({"id": pa.array([i for row in texts["ids"].to_pylist() for i in row], pa.int64()), "ids": pa.ListArray.from_arrays((starts - starts[0]).astype("int32"), ids.flatten())})
+
+    packs = columns.mapInArrow(words, "block long, bucket int, lengths binary, words binary").repartition(buckets, "bucket")
+    encoded = packs.mapInArrow(encode, "block long, bucket int, counts binary, ids binary")
+    texts = columns.mapInArrow(positions, "block long, row int, ids array<long>, sizes array<int>, codes binary")
     joined = texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(place, "id long, ids array<int>")
     return joined.withColumnRenamed("id", id_col)
 
