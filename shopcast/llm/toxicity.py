@@ -70,17 +70,19 @@ def find_voters(labelled: DataFrame, voters: int, least_rows: int = 3, least_sha
     return [r["feature"] for r in good.orderBy(F.desc("toxic"), "feature").limit(voters).collect()]
 
 
-def label_posteriors(votes: np.ndarray, start: np.ndarray, rounds: int = 10) -> np.ndarray:
+def label_posteriors(votes: np.ndarray, prior: np.ndarray, rounds: int = 10) -> np.ndarray:
     """Probability of the hidden label 1 for each row of 0/1 ``votes``, from a generative model of the voters.
 
-    The model has the label's share and, for each voter, its chance to fire
+    The model has each row's own prior and, for each voter, its chance to fire
     given the label and one other voter, the one it is most correlated with
     beyond the label (a maximum spanning tree of conditional mutual
     information).  So voters that repeat each other count about once.
-    Expectation maximisation begins with the posteriors ``start``.
+    Expectation maximisation begins with the priors, which come from given labels
+    or are all the label's share.
     """
-    n, k = votes.shape
-    v, post = votes.astype("float64"), start.astype("float64")
+    k = votes.shape[1]
+    v, prior = votes.astype("float64"), np.clip(prior.astype("float64"), 0.01, 0.99)
+    post = prior
     for _ in range(rounds):
         share = np.clip(post.mean(), 1e-4, 1 - 1e-4)
         joint = []
@@ -98,7 +100,7 @@ def label_posteriors(votes: np.ndarray, start: np.ndarray, rounds: int = 10) ->
             done[j] = True
             closer = ~done & (information[j] > link)
             parent[closer], link[closer] = j, information[j][closer]
-        odds = np.full(n, np.log(share / (1 - share)))
+        odds = np.log(prior / (1 - prior))
         for sign, p in ((-1, joint[0]), (1, joint[1])):
             for j in range(k):
                 if parent[j] < 0:
@@ -150,7 +152,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     votes = np.zeros((len(labels), len(names)), bool)
     for i, fired in enumerate(cast["votes"].to_pylist()):
         votes[i, fired] = True
-    weights = fit_linear(votes, label_posteriors(votes, 0.02 + 0.96 * labels))
+    weights = fit_linear(votes, label_posteriors(votes, 0.1 + 0.8 * labels))
     return ToxicityModel(dict(zip(names, weights.tolist(), strict=False)), float(weights[-1]))
 
 
