@@ -26,11 +26,11 @@ UNDETERMINED = "und"
 
 @dataclass
 class LanguageModels:
-    """For each language and sequence length: sorted hashes with their discounted probability, sorted contexts with their weight."""
+    """For each sequence length: sorted hashes with their discounted probability, and sorted contexts with their weight, a column for each language."""
 
     languages: list[str]
-    grams: list[list[tuple[np.ndarray, np.ndarray]]]
-    contexts: list[list[tuple[np.ndarray, np.ndarray]]]
+    grams: list[tuple[np.ndarray, np.ndarray]]
+    contexts: list[tuple[np.ndarray, np.ndarray]]
     limits: np.ndarray
 
 
@@ -112,11 +112,17 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     grams, weights = grams.toArrow().to_pandas(), weights.toArrow().to_pandas()  # bounded by the hash space
     languages = sorted(set(grams["lang"]))
 
-    def arrays(table, key: str, value: str) -> list[list[tuple[np.ndarray, np.ndarray]]]:
-        by = {k: g.sort_values(key) for k, g in table.groupby(["lang", "n"])}
-        return [[(g[key].to_numpy("int64"), g[value].to_numpy("float32")) for g in (by[lang, n] for n in range(1, ORDER + 1))] for lang in languages]
-
-    models = LanguageModels(languages, arrays(grams, "gram", "p"), arrays(weights, "context", "weight"), np.full(len(languages), np.inf))
+    def arrays(table, key: str, value: str, missing: float) -> list[tuple[np.ndarray, np.ndarray]]:
+        out = []
+        for n in range(1, ORDER + 1):
+            own = table[table["n"] == n]
+            keys, row = np.unique(own[key].to_numpy("int64"), return_inverse=True)
+            values = np.full((len(keys) + 1, len(languages)), missing, "float32")  # the last row is for unknown hashes
+            values[row, np.searchsorted(languages, own["lang"].to_numpy(str))] = own[value].to_numpy("float32")
+            out.append((keys, values))
+        return out
+
+    models = LanguageModels(languages, arrays(grams, "gram", "p", 0), arrays(weights, "context", "weight", 1), np.full(len(languages), np.inf))
     if languages:
         known = identify(docs.where(part == 0), models, text_col).where((F.col("lang_pred") == F.col(lang_col)))
         found = known.groupBy("lang_pred").agg(F.percentile_approx("cross_entropy", KNOWN_SHARE, 10_000).alias("limit")).collect()
@@ -125,25 +131,21 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     return models
 
 
-def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, missing: float) -> np.ndarray:
+def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
     known, values = table
     at = np.searchsorted(known, keys).clip(max=len(known) - 1)
-    return np.where(known[at] == keys, values[at], np.float32(missing))
+    return values[np.where(known[at] == keys, at, len(known))]
 
 
 def _word_costs(words: list[str], models: LanguageModels) -> np.ndarray:
     """Bits that each model needs for each word and the space after it."""
     hashes, place, word = _sequences(words)
-    scored = place >= 1
-    out = np.empty((len(words), len(models.languages)))
-    slots = [(_slot(hashes[n]), _context(hashes, n)) for n in range(1, ORDER + 1)]
-    for k in range(len(models.languages)):
-        p = np.full(len(word), 1e-4)
-        for n, (gram, context) in enumerate(slots, 1):
-            longer = _find(models.grams[k][n - 1], gram, 0) + _find(models.contexts[k][n - 1], context, 1) * p
-            p = np.where(place >= n - 1, longer, p)
-        out[:, k] = np.bincount(word[scored], weights=-np.log2(p[scored]), minlength=len(words))
-    return out
+    p = np.full((len(word), len(models.languages)), 1e-4, "float32")
+    for n in range(1, ORDER + 1):
+        own = np.flatnonzero(place >= max(1, n - 1))
+        p[own] = _find(models.grams[n - 1], _slot(hashes[n][own])) + _find(models.contexts[n - 1], _context(hashes, n)[own]) * p[own]
+    bits = np.where((place >= 1)[:, None], -np.log2(p), 0)
+    return np.add.reduceat(bits, np.flatnonzero(place == 0), axis=0)
 
 
 def identify(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
