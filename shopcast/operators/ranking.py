@@ -5,9 +5,8 @@ rank, the rows are range-partitioned and sorted on the order keys, each row
 gets its position inside its partition, the result is written so later steps
 see exactly the same partitions, and per-partition row counts (one number per
 partition) give each partition's offset.  Quantiles need positions, not
-ranks: equal values are counted first, then a group with few distinct values
-finishes in Spark's exact percentile over those counts, and a larger one uses
-the same range-partitioned scheme with running counts instead of row numbers.
+ranks: equal values are counted first, and the distinct values go through the
+same range-partitioned scheme with running counts instead of row numbers.
 """
 
 from __future__ import annotations
@@ -45,48 +44,22 @@ def global_rank(df: DataFrame, order_cols: list, name: str = "rank", partitions:
     return tagged.withColumn(name, (F.element_at(offset_map, pid) + pos + 1).cast("bigint")).drop("_mid")
 
 
-def grouped_quantiles(df: DataFrame, groups, value: str, qs, partitions: int | None = None,
-                      small_group: int = 250_000) -> dict:
+def grouped_quantiles(df: DataFrame, groups, value: str, qs, partitions: int | None = None) -> dict:
     """Exact quantiles of ``value`` per group, with linear interpolation between order statistics.
 
     Equal values are first counted per (group, value) -- a partial aggregate
     that Spark combines map-side, so a value held by a third of all rows
-    becomes one row -- and the counts are written once.  A group with at most
-    ``small_group`` distinct values then finishes in Spark's exact
-    ``percentile`` with the counts as frequencies (its buffer is one counter
-    per distinct value).  Larger groups are range-sorted over their distinct
-    values: each sorted partition adds a running count (the partitions are
-    range-ordered, so partition offsets make the counts global), the result is
-    written once, and the few rows holding the wanted positions are read back.
-    No task buffers a column with more than ``small_group`` distinct values.
-    Returns {group tuple: [float, ...]} (nulls ignored; groups with no values
-    are absent).
+    becomes one row -- and the counts are written once.  The distinct values are
+    then range-sorted: each sorted partition adds a running count (the
+    partitions are range-ordered, so partition offsets make the counts global),
+    the result is written once, and the few rows holding the wanted positions
+    are read back.  Returns {group tuple: [float, ...]} (nulls ignored; groups
+    with no values are absent).
     """
     groups = list(groups)
     counted = materialize(df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
                           .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_w")), "quantile-values")
-    sizes = counted.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d"))
-    out = {}
-    small = _with_group_size(counted, sizes, groups, F.col("_d") <= small_group)
-    for r in small.groupBy(*groups).agg(F.percentile("_v", F.array(*[F.lit(q) for q in qs]), F.col("_w"))
-                                        .alias("_q")).collect():
-        out[tuple(r[g] for g in groups)] = [float(x) for x in r["_q"]]
-    if sizes.where(F.col("_d") > small_group).limit(1).count():
-        large = _with_group_size(counted, sizes, groups, F.col("_d") > small_group)
-        out.update(_ranked_quantiles(large, groups, qs, partitions))
-    return out
-
-
-def _with_group_size(counted: DataFrame, sizes: DataFrame, groups, keep) -> DataFrame:
-    """The (group, value, count) rows of the groups whose distinct-value count satisfies ``keep``."""
-    if not groups:
-        return counted if sizes.where(keep).limit(1).count() else counted.limit(0)
-    picked = sizes.where(keep).select(*[F.col(g).alias(f"_s{i}") for i, g in enumerate(groups)])
-    cond = None
-    for i, g in enumerate(groups):
-        c = counted[g].eqNullSafe(picked[f"_s{i}"])
-        cond = c if cond is None else cond & c
-    return counted.join(picked, cond, "left_semi")
+    return _ranked_quantiles(counted, groups, qs, partitions)
 
 
 def _ranked_quantiles(counted: DataFrame, groups, qs, partitions: int | None = None) -> dict:

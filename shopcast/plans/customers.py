@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopcast.operators import customers
 from shopcast.plans.business import _lines
+from shopcast.session import scratch_path
 from shopcast.sources.sinks import table_sink
 from shopcast.sources.tables import shop_tables
 
@@ -17,12 +18,10 @@ def rfm_segments(spark: SparkSession, root: str, as_of=customers.AS_OF) -> DataF
 
 def rfm_segmentation_job(spark: SparkSession, root: str, output: str | None = None,
                          as_of=customers.AS_OF) -> DataFrame:
-    """Score every buyer and assign the RFM segment; writes the segment table when ``output`` is given."""
-    seg = rfm_segments(spark, root, as_of)
-    if output is not None:
-        table_sink(seg, output)
-        return spark.read.parquet(output)
-    return seg
+    """Score every buyer, assign the RFM segment and write the segment table (to the shared checkpoint folder by default)."""
+    output = output or scratch_path(spark, "rfm-segments")
+    table_sink(rfm_segments(spark, root, as_of), output)
+    return spark.read.parquet(output)
 
 
 def rfm_summary(spark: SparkSession, root: str, as_of=customers.AS_OF) -> DataFrame:

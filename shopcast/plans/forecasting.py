@@ -32,8 +32,20 @@ HORIZON = TS.HORIZON_DAYS
 _MEMO: dict = {}
 
 
+def _table_state(spark: SparkSession, root: str) -> int:
+    """A number that changes when a file under the table folder is added, removed or rewritten."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hash(tuple(sorted(found)))
+
+
 def _memo(spark: SparkSession, key: tuple, build):
-    full = (spark.sparkContext.applicationId, *key)
+    """What ``build`` returns, kept for the life of the application as long as the tables in ``key[1]`` stay as they are."""
+    full = (spark.sparkContext.applicationId, _table_state(spark, key[1]), *key)
     if full not in _MEMO:
         _MEMO[full] = build()
     return _MEMO[full]
@@ -514,10 +526,10 @@ def category_forecast_backtest(spark: SparkSession, root: str, days: int = 365,
 
 
 def feature_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Every feature of the wide one-step matrix with its group, type and null count."""
+    """Every past-only feature of the wide one-step matrix with its group, type and null count."""
     sig = _daily_signals(spark, root)
     wide = FE.wide_features(_history(spark, root), sig, read_table(spark, root, "promotions"))
-    return FE.feature_catalog(wide, FE.wide_feature_names(sig))
+    return FE.feature_catalog(wide, [c for c in FE.wide_feature_names(sig) if c not in sig.columns])
 
 
 def best_family(spark: SparkSession, comparison_output: str) -> str:

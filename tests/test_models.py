@@ -12,6 +12,8 @@ from shopcast.operators import features as FE
 from shopcast.operators import models as MO
 from shopcast.operators import rollout as RO
 from shopcast.operators import timeseries as TS
+from shopcast.operators.customers import rfm_scores
+from shopcast.operators.quality import describe
 from shopcast.operators.ranking import exact_quantiles, global_rank, grouped_quantiles
 
 
@@ -85,12 +87,26 @@ def test_grouped_quantiles_with_a_hot_value_match_numpy(spark):
     rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("hot", None), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    # small_group=0 sends every group through the distributed ranking; 50 splits them between both paths.
-    for small_group in (250_000, 50, 0):
-        got = grouped_quantiles(df, ("g",), "v", qs, partitions=5, small_group=small_group)
-        assert set(got) == {("hot",), ("wide",), ("single",)}
-        for g, vs in groups.items():
-            assert got[(g,)] == pytest.approx(list(np.quantile(vs, qs)), rel=1e-12), (small_group, g)
+    found = [grouped_quantiles(df, ("g",), "v", qs, partitions=n) for n in (1, 5)]
+    assert found[0] == found[1]
+    assert set(found[0]) == {("hot",), ("wide",), ("single",)}
+    for g, vs in groups.items():
+        assert found[0][(g,)] == pytest.approx(list(np.quantile(vs, qs)), rel=1e-12)
+
+
+def test_rfm_scores_of_no_buyers_and_of_many(spark):
+    """No buyer gives no rows; 300,000 different monetary values fall into five equal bins."""
+    schema = "customer_id long, recency int, frequency long, monetary double"
+    assert rfm_scores(spark.createDataFrame([], schema)).count() == 0
+    many = spark.range(300_000).selectExpr("id AS customer_id", "int(id % 900) AS recency", "id % 7 + 1 AS frequency", "id * 1.25 AS monetary")
+    bins = {r["m"]: r["count"] for r in rfm_scores(many).groupBy("m").count().collect()}
+    assert bins == {m: 60_000 for m in range(1, 6)}
+
+
+def test_describe_keeps_a_column_of_nulls(spark):
+    rows = describe({"t": spark.createDataFrame([(1, None), (3, None)], "a int, b double")}).collect()
+    got = {r["column"]: (r["count"], r["mean"], r["q50"]) for r in rows}
+    assert got == {"a": (2, 2.0, 2.0), "b": (0, None, None)}
 
 
 def _series(spark, n=500, seed=5, gaps=True):
