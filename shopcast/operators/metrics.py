@@ -783,3 +783,36 @@ INVENTORY_CATEGORY_SUMMARY_SQL = LOST_SALES_SQL.replace(
     " category ASC NULLS LAST) AS INTEGER) AS proxy_rank,\n"
     "       CAST(row_number() OVER (ORDER BY sum(overstock_months) DESC NULLS LAST, category ASC NULLS LAST) AS INTEGER)"
     " AS overstock_rank\nFROM j, m GROUP BY category")
+
+
+def sku_sell_through_monthly(inventory: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per product and month: inventory snapshots next to the units on order lines.
+
+    Lines without an order are left out; products missing from the catalogue
+    stay.  Months without a snapshot have null inventory measures and gap.  Both
+    sides are summed to months before they meet.
+    """
+    keys = ["product_id", "month"]
+    stock = inventory.groupBy("product_id", F.trunc("snapshot_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("snapshots"), F.sum("units_sold").alias("units_sold"),
+        F.sum("stockout_days").alias("stockout_days"), F.avg("sell_through_rate").alias("sell_through"))
+    sold = (items.select("order_id", "product_id", "quantity").join(orders.select("order_id", "order_date"), "order_id")
+            .groupBy("product_id", F.trunc("order_date", "month").alias("month")).agg(F.sum("quantity").alias("line_units")))
+    return stock.join(sold, keys, "full").select(
+        *keys, F.coalesce("snapshots", F.lit(0)).alias("snapshots"), "units_sold", "stockout_days", "sell_through",
+        F.coalesce("line_units", F.lit(0)).alias("line_units"),
+        (F.col("units_sold") - F.coalesce("line_units", F.lit(0))).alias("unit_gap"))
+
+
+SKU_SELL_THROUGH_MONTHLY_SQL = """
+WITH s AS (SELECT product_id, CAST(date_trunc('month', snapshot_date) AS DATE) AS month, count(*) AS snapshots,
+                  CAST(sum(units_sold) AS BIGINT) AS units_sold, CAST(sum(stockout_days) AS BIGINT) AS stockout_days,
+                  avg(sell_through_rate) AS sell_through
+           FROM inventory GROUP BY 1, 2),
+l AS (SELECT i.product_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month, CAST(sum(i.quantity) AS BIGINT) AS n
+      FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id GROUP BY 1, 2)
+SELECT coalesce(s.product_id, l.product_id) AS product_id, coalesce(s.month, l.month) AS month,
+       coalesce(snapshots, 0) AS snapshots, units_sold, stockout_days, sell_through, coalesce(n, 0) AS line_units,
+       units_sold - coalesce(n, 0) AS unit_gap
+FROM s FULL JOIN l ON s.product_id = l.product_id AND s.month = l.month
+"""

@@ -250,3 +250,9 @@ def business_metrics_report(spark: SparkSession, root: str, output: str | None =
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def sku_sell_through_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Check inventory snapshots against sales, per product and month."""
+    t = shop_tables(spark, root, ("inventory", "order_items", "shop_orders"))
+    return metrics.sku_sell_through_monthly(t["inventory"], t["order_items"], t["shop_orders"])

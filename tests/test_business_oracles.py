@@ -42,6 +42,7 @@ CASES = {
     "inventory_category_summary": (business.inventory_category_summary, metrics.INVENTORY_CATEGORY_SUMMARY_SQL),
     "inventory_segment_monthly": (business.inventory_segment_monthly, metrics.INVENTORY_SEGMENT_MONTHLY_SQL),
     "sku_inventory_risk": (business.sku_inventory_risk, metrics.SKU_INVENTORY_RISK_SQL),
+    "sku_sell_through_monthly": (business.sku_sell_through_monthly, metrics.SKU_SELL_THROUGH_MONTHLY_SQL),
     "portfolio_quadrants": (business.portfolio_quadrants, metrics.PORTFOLIO_QUADRANTS_SQL),
     "top_k_per_group": (business.top_k_per_group, metrics.TOP_K_PER_GROUP_SQL),
     "peak_trough": (business.peak_trough, metrics.PEAK_TROUGH_SQL),
