@@ -53,31 +53,28 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data), "u1").reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_chars: int) -> Iterator[tuple[int, list[str], list[int], list[np.ndarray]]]:
-    """(block, words, ids, codes): runs of whole documents of one task, with their distinct words, commonest first."""
-    split, part, done = regex.compile(pattern).findall, 0, 0
-    chars, numbers, ids, parts = 0, {}, [], []
-
-    def close() -> tuple[int, list[str], list[int], list[np.ndarray]]:
-        uses = np.bincount(np.concatenate(parts), minlength=len(numbers))
-        order, words = np.argsort(-uses, kind="stable"), list(numbers)
-        renumbered = np.empty(len(words), "<u4")
-        renumbered[order] = np.arange(len(words))
-        return part << 32 | done, [words[i] for i in order], ids, [renumbered[c] for c in parts]
+def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_chars: int, positions: bool) -> Iterator[tuple[int, list[str], list[int], list[np.ndarray]]]:
+    """(block, words, ids, codes): runs of whole documents of one task, with their distinct words in order of appearance.
 
+    ``codes`` has the word numbers of each document, or nothing without ``positions``.
+    """
+    split, part, done = regex.compile(pattern).findall, 0, 0
+    chars, numbers, ids, codes = 0, {}, [], []
     for b in batches:
         part = b["part"][0].as_py() if len(b) else part
         for doc_id, text in zip(b["id"].to_pylist(), b["text"], strict=True):
-            text = text.as_py()
-            numbers, codes, _ = numbered_words([text], split, numbers)
+            text = text.as_py() or ""
+            if positions:
+                codes.append(numbered_words([text], split, numbers)[1])
+            else:
+                numbers.update(dict.fromkeys(split(text)))
             ids.append(doc_id)
-            parts.append(codes)
-            chars += len(text or "")
+            chars += len(text)
             if chars >= block_chars or len(ids) >= 1_000_000:
-                yield close()
-                done, chars, numbers, ids, parts = done + 1, 0, {}, [], []
+                yield part << 32 | done, list(numbers), ids, codes
+                done, chars, numbers, ids, codes = done + 1, 0, {}, [], []
     if ids:
-        yield close()
+        yield part << 32 | done, list(numbers), ids, codes
 
 
 def _buckets(words: list[str], buckets: int) -> np.ndarray:
@@ -106,7 +103,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     small = np.dtype("<u2" if len(_tokens(ranks)) <= 1 << 16 else "<u4").str
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, found, _, _ in _blocks(batches, pattern, block_chars):
+        for block, found, _, _ in _blocks(batches, pattern, block_chars, positions=False):
             bucket = _buckets(found, buckets)
             order = np.argsort(bucket, kind="stable")
             used, start = np.unique(bucket[order], return_index=True)
@@ -132,7 +129,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["block", "row", "ids", "sizes", "codes"]
         types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
-        for block, found, ids, codes in _blocks(batches, pattern, block_chars):
+        for block, found, ids, codes in _blocks(batches, pattern, block_chars, positions=True):
             rows = [(block, -1, None, None, _packed(_buckets(found, buckets)))]  # tells which pack has each word
             for at in range(0, len(ids), 64):
                 own = codes[at : at + 64]
