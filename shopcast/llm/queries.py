@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from shopcast.llm import bpe, exact_dedup, language_id, mixing, repeats, sharding, simhash, sketch, token_files, toxicity
 from shopcast.session import scratch_path
@@ -68,7 +69,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def _ids_crc32(ids: pa.Array) -> pa.Array:
     """Unsigned crc32 of each list's ids as little-endian unsigned 32-bit numbers."""
     return pa.array([zlib.crc32(np.asarray(x.values, "<u4")) for x in ids], pa.int64())
