@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import base64
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -14,14 +15,25 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.llm.words import numbered_words
+from shopcast.llm.words import WordNumbers, numbered_words
 
 #: Words as the byte-level BPE vocabularies expect them: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same matches in a text of ASCII characters only, by Python's own faster expressions.
+ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 #: Characters of text whose words share one dictionary.
 BLOCK_CHARS = 16_000_000
 
 
+def word_splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
+    """A function that splits a text into the matches of ``pattern``."""
+    split = regex.compile(pattern).findall
+    if pattern != SPLIT_PATTERN:
+        return split
+    plain = re.compile(ASCII_PATTERN).findall
+    return lambda text: plain(text) if text.isascii() else split(text)
+
+
 def read_ranks(path: str) -> bytes:
     """A rank file (lines of a base64 token and its id), read on the driver and sent with the tasks."""
     with open(path, "rb") as f:
@@ -58,8 +70,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_chars: int, p
 
     ``codes`` has the word numbers of each document, or nothing without ``positions``.
     """
-    split, part, done = regex.compile(pattern).findall, 0, 0
-    chars, numbers, ids, codes = 0, {}, [], []
+    split, part, done = word_splitter(pattern), 0, 0
+    chars, numbers, ids, codes = 0, WordNumbers(), [], []
     for b in batches:
         part = b["part"][0].as_py() if len(b) else part
         for doc_id, text in zip(b["id"].to_pylist(), b["text"], strict=True):
@@ -72,7 +84,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_chars: int, p
             chars += len(text)
             if chars >= block_chars or len(ids) >= 1_000_000:
                 yield part << 32 | done, list(numbers), ids, codes
-                done, chars, numbers, ids, codes = done + 1, 0, {}, [], []
+                done, chars, numbers, ids, codes = done + 1, 0, WordNumbers(), [], []
     if ids:
         yield part << 32 | done, list(numbers), ids, codes
 

@@ -5,17 +5,17 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from shopcast.llm.bpe import SPLIT_PATTERN
-from shopcast.llm.words import numbered_words
+from shopcast.llm.bpe import word_splitter
+from shopcast.llm.words import WordNumbers, numbered_words
 
 #: Ids in a block.
 BLOCK = 1024
@@ -23,6 +23,8 @@ BLOCK = 1024
 PACKED_SHARE = 0.9
 #: A segment (one row of a file) ends with the document that brings it to this many ids.
 SEGMENT_IDS = 1 << 18
+#: Distinct words whose ids a worker process remembers from one batch of texts to the next.
+REMEMBERED_WORDS = 1_000_000
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -79,21 +81,37 @@ def unpack(data: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
     return out[first - low * BLOCK : last - low * BLOCK]
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+class WordEncoder:
+    """Token ids of texts; each distinct word is encoded once while it is remembered."""
 
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.split = word_splitter()
+        self.forget()
 
-def _encode(texts: list[str | None], definition: str, end_id: int) -> list[np.ndarray]:
-    """Token ids of each text with the end id; each distinct word of the texts is encoded once."""
-    numbers, codes, offsets = numbered_words(texts, regex.compile(SPLIT_PATTERN).findall)
-    numbers.setdefault("", len(numbers))  # the encoder wants one word at least
-    encoded = _tokenizer(definition).encode(list(numbers), is_pretokenized=True, add_special_tokens=False)
-    lengths = np.bincount(np.array(encoded.word_ids, "int64"), minlength=len(numbers)) if encoded.ids else np.zeros(len(numbers), "int64")
-    words = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype("int32"), np.array(encoded.ids, "<u4"))
-    return [np.append(words.take(pa.array(codes[a:b])).flatten().to_numpy(), np.uint32(end_id)) for a, b in zip(offsets, offsets[1:])]
+    def forget(self) -> None:
+        self.numbers = WordNumbers()
+        self.ids = pa.array([], pa.list_(pa.uint32()))  # of each word, by its number
+
+    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
+        """The ids of each text, followed by ``end_id``."""
+        if len(self.numbers) > REMEMBERED_WORDS or len(self.numbers) != len(self.ids):
+            self.forget()
+        _, codes, offsets = numbered_words(texts, self.split, self.numbers)
+        new = list(islice(self.numbers, len(self.ids), None))
+        if new:
+            encoded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ends = np.cumsum(np.bincount(np.array(encoded.word_ids, "int64"), minlength=len(new)))
+            found = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype("int32"), np.array(encoded.ids, "<u4"))
+            self.ids = pa.concat_arrays([self.ids, found.cast(self.ids.type)])
+        return [np.append(self.ids.take(pa.array(codes[a:b])).flatten().to_numpy(), np.uint32(end_id)) for a, b in zip(offsets, offsets[1:])]
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """The worker process's encoder, kept for its later tasks."""
+    return WordEncoder(definition)
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -116,7 +134,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
             part, ids, texts = b["part"][0].as_py() if len(b) else 0, b["id"], b["text"]
             step = max(1, len(b) * 8_000_000 // max(1, texts.nbytes))
             for at in range(0, len(b), step):
-                own, held = ids[at : at + step].to_pylist(), _encode(texts[at : at + step].to_pylist(), definition, end_id)
+                own, held = ids[at : at + step].to_pylist(), _encoder(definition).encode(texts[at : at + step].to_pylist(), end_id)
                 ends = np.cumsum([len(x) for x in held])
                 cuts = np.unique(np.searchsorted(ends, np.arange(SEGMENT_IDS, ends[-1] + SEGMENT_IDS, SEGMENT_IDS)) + 1).clip(max=len(held))
                 for low, high in zip([0, *cuts[:-1]], cuts, strict=True):

@@ -16,16 +16,24 @@ def letter_words(text: str) -> list[str]:
     return LETTERS.findall(text.lower())
 
 
-def numbered_words(texts: Iterable[str | None], split: Callable[[str], list[str]], numbers: dict[str, int] | None = None) -> tuple[dict[str, int], np.ndarray, np.ndarray]:
+class WordNumbers(dict):
+    """Numbers words from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+
+def numbered_words(texts: Iterable[str | None], split: Callable[[str], list[str]], numbers: WordNumbers | None = None) -> tuple[WordNumbers, np.ndarray, np.ndarray]:
     """(numbers, codes, offsets): text i is the words with the numbers codes[offsets[i]:offsets[i + 1]].
 
-    ``numbers`` maps each distinct word to its number, in order of appearance; a
-    given one is continued.  Null has no words.
+    ``numbers`` maps each distinct word to its number; a given one is continued.
+    Null has no words.
     """
-    numbers = {} if numbers is None else numbers
-    number, parts, offsets = numbers.setdefault, [], [0]
+    numbers = WordNumbers() if numbers is None else numbers
+    parts, offsets = [], [0]
     for text in texts:
         found = split(text) if text else ()
-        parts.append(np.array([number(w, len(numbers)) for w in found], "int32"))
+        parts.append(np.fromiter(map(numbers.__getitem__, found), "int32", len(found)))
         offsets.append(offsets[-1] + len(found))
     return numbers, np.concatenate(parts) if parts else np.zeros(0, "int32"), np.array(offsets, "int64")

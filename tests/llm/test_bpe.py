@@ -1,6 +1,9 @@
 import os
 
 import pytest
+import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shopcast.llm import bpe
@@ -31,3 +34,9 @@ def test_repeated_rows_null_ids_and_empty_tables(documents, ranks):
     rows = bpe.encode_documents(documents([(1, "a b", None), (1, "a b", None), (None, "c", None)]), ranks).collect()
     assert sorted(str(r.doc_id) for r in rows) == ["1", "1", "None"]
     assert bpe.encode_documents(documents([]), ranks).count() == 0
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.sampled_from("aZ09' \t\n\r\x0b\x0c\x00\x1c\x1f\x7f_!-strevmld"), max_size=30))
+def test_ascii_texts_split_the_same_way(text):
+    assert bpe.word_splitter()(text) == regex.findall(bpe.SPLIT_PATTERN, text)

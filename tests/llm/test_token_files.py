@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shopcast.llm.token_files import BLOCK, pack, read_token_files, unpack, write_token_files
+from shopcast.llm.token_files import BLOCK, WordEncoder, pack, read_token_files, unpack, write_token_files
 
 from .test_bpe import TEXTS
 
@@ -28,6 +28,19 @@ def test_outliers_do_not_widen_a_block():
     assert len(pack(few)) < len(pack(ids)) + 8 * 21 + 1
 
 
+def test_remembered_words_keep_their_ids(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    texts = [t for t in TEXTS if t and len(t) < 100]
+    encoder = WordEncoder(definition)
+    first = encoder.encode(texts, 0)
+    monkeypatch.setattr("shopcast.llm.token_files.REMEMBERED_WORDS", 5)
+    for batch in (texts[::-1], ["new words", None], texts[::-1]):
+        last = encoder.encode(batch, 0)
+    assert [x.tolist() for x in last[::-1]] == [x.tolist() for x in first]
+    assert encoder.encode(["", None], 0)[1].tolist() == [0]
+
+
 def test_files_hold_all_documents_in_order(spark, documents, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = f.read()
