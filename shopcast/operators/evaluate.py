@@ -145,6 +145,36 @@ def forecast_checks(forecast: DataFrame, template: DataFrame, expected_columns=(
         F.col("rev").alias("revenue_mean"), F.col("cogs").alias("cogs_mean"))
 
 
+def require_valid(checks: DataFrame) -> None:
+    """Raise when a row of :func:`forecast_checks` fails a check."""
+    names = [f.name for f in checks.schema.fields if f.dataType.typeName() == "boolean"]
+    failed = sorted({n for r in checks.collect() for n in names if not r[n]})
+    if failed:
+        raise ValueError(f"the forecast fails: {', '.join(failed)}")
+
+
+def delivered_file_checks(records: DataFrame, start: str, days: int, by=("round_id", "file")) -> DataFrame:
+    """Per delivered forecast file: are its columns, dates and values as agreed?
+
+    ``records`` are CSV records (header, record_no, fields; record 0 is the
+    header).  The columns must be Date, Revenue and COGS in this order, the dates
+    the ``days`` days from ``start`` in order, and each value a number of at
+    least 0.
+    """
+    row = F.col("record_no") > 0
+    value = lambda i: F.get("fields", F.lit(i)).try_cast("decimal(28,8)")
+    due = F.date_add(F.lit(start).cast("date"), (F.col("record_no") - 1).cast("int"))
+    every = lambda c: F.coalesce(F.min(F.when(row, F.coalesce(c, F.lit(False)))), F.lit(False))
+    checks = records.groupBy(*by).agg(
+        F.count_if(row).alias("rows"),
+        F.first(F.col("header") == F.array(*map(F.lit, ("Date", "Revenue", "COGS")))).alias("columns_match"),
+        every(F.get("fields", F.lit(0)) == F.date_format(due, "yyyy-MM-dd")).alias("_dates"),
+        every((F.size("fields") == 3) & (value(1) >= 0) & (value(2) >= 0)).alias("values_valid"))
+    dates = (F.col("rows") == days) & F.col("_dates")
+    return checks.select(*by, "rows", "columns_match", dates.alias("dates_match"), "values_valid",
+                         (F.col("columns_match") & dates & F.col("values_valid")).alias("valid"))
+
+
 # ---------------------------------------------------------------- SQL statements over the baseline predictions
 
 FORECAST_METRICS_SQL = f"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopcast.operators import metrics, views
+from shopcast.operators import campaigns, metrics, views
 from shopcast.operators.timeseries import daily_history
 from shopcast.sources.tables import read_table, shop_tables
 
@@ -256,3 +256,15 @@ def sku_sell_through_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Check inventory snapshots against sales, per product and month."""
     t = shop_tables(spark, root, ("inventory", "order_items", "shop_orders"))
     return metrics.sku_sell_through_monthly(t["inventory"], t["order_items"], t["shop_orders"])
+
+
+def promo_campaign_results(spark: SparkSession, root: str) -> DataFrame:
+    """What each campaign sold and gave away, and how often its code was used outside its dates or category."""
+    t = shop_tables(spark, root, ("promotions", "order_items", "shop_orders", "products"))
+    return campaigns.promo_campaign_results(t["promotions"], t["order_items"], t["shop_orders"], t["products"])
+
+
+def traffic_lead_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How well a day's web sessions announce revenue up to four weeks later."""
+    t = shop_tables(spark, root, ("web_traffic", "order_items", "shop_orders"))
+    return campaigns.traffic_lead_profile(t["web_traffic"], t["order_items"], t["shop_orders"])

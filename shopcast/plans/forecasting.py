@@ -8,11 +8,11 @@ and cutoff), so the several reports about one model fit it once.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopcast.functions.labels import normalize_label
 from shopcast.functions.rounding import round_half_even
 from shopcast.operators import baselines as B
 from shopcast.operators import evaluate as E
@@ -24,6 +24,7 @@ from shopcast.operators import timeseries as TS
 from shopcast.plans.business import _lines
 from shopcast.plans.daily import daily_signals as _daily_signals
 from shopcast.session import materialize, run_concurrently, scratch_path
+from shopcast.sources.csv_text import csv_records
 from shopcast.sources.sinks import forecast_export, report_sink, table_sink
 from shopcast.sources.tables import read_table
 
@@ -194,27 +195,46 @@ def _seasonal_naive_horizon(spark: SparkSession, root: str, template: DataFrame)
 
 
 def _read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A written forecast with its file row order as ``position`` (one file of a bounded horizon)."""
-    df = spark.read.option("header", True).schema("Date date, Revenue double, COGS double").csv(path)
+    """A written forecast with the columns of its own header and its row order as ``position`` (one file of a bounded horizon)."""
+    kinds = {"Date": "date", "Revenue": "double", "COGS": "double"}
+    df = spark.read.option("header", True).csv(path)
+    df = df.select(*[F.col(f"`{c}`").try_cast(kinds.get(c, "string")).alias(c) for c in df.columns])
     return df.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
         "position", F.row_number().over(Window.orderBy("_mid"))).drop("_mid")
 
 
-def blend_and_validate_submission(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def _checked_export(forecast: DataFrame, template: DataFrame, path: str) -> DataFrame:
+    """Write a forecast only if it passes every check against the horizon; else raise."""
+    shaped = template.join(forecast, "date", "left").select(
+        "position", F.col("date").alias("Date"), F.col("revenue").alias("Revenue"), F.col("cogs").alias("COGS"))
+    E.require_valid(E.forecast_checks(shaped, template))
+    return forecast_export(forecast, template, path)
+
+
+def blend_and_validate_submission(spark: SparkSession, root: str, output: str | None = None,
+                                  sources: tuple[str, str] | None = None) -> DataFrame:
     """Blend two horizon forecasts (revenue 70/30, cost from the first), write two copies, validate each.
 
-    The sources are stand-ins computed from the history: A is a 7-day seasonal
-    naive forecast, B the constant mean of the last 30 history days.
+    ``sources`` are the folders or files of two forecasts as CSV (Date, Revenue,
+    COGS).  Without them both are computed from the history: a 7-day seasonal
+    naive forecast and the constant mean of the last 30 days.  A blend that
+    fails a check raises before anything is written.
     """
     out = output or scratch_path(spark, "submission")
     template, b = _mean_30_forecast(spark, root)
-    a = _seasonal_naive_horizon(spark, root, template)
-    b = b.select(F.col("Date").alias("date"), F.col("Revenue").alias("revenue"), F.col("COGS").alias("cogs"))
+    if sources:
+        given = [_read_forecast_csv(spark, p) for p in sources]
+        for g in given:
+            E.require_valid(E.forecast_checks(g, template))
+        a, b = (g.drop("position").withColumnsRenamed({"Date": "date", "Revenue": "revenue", "COGS": "cogs"}) for g in given)
+    else:
+        a = _seasonal_naive_horizon(spark, root, template)
+        b = b.select(F.col("Date").alias("date"), F.col("Revenue").alias("revenue"), F.col("COGS").alias("cogs"))
     E.check_dates_match(a, b)
     blended = E.blend(a, b)
     reports = []
     for copy in ("submission", "submission_copy"):
-        forecast_export(blended, template, f"{out}/{copy}")
+        _checked_export(blended, template, f"{out}/{copy}")
     for copy in ("submission", "submission_copy"):
         written = _read_forecast_csv(spark, f"{out}/{copy}")
         reports.append(E.forecast_checks(written, template).withColumn("file", F.lit(copy)))
@@ -222,6 +242,37 @@ def blend_and_validate_submission(spark: SparkSession, root: str, output: str |
     return forecast_export(blended, template)
 
 
+def forecast_round_release(spark: SparkSession, root: str, output: str | None = None,
+                           start: str = "2023-01-01", days: int = HORIZON) -> DataFrame:
+    """Release the blend of every round whose two delivered files (``forecast_rounds``) are both valid.
+
+    Writes the checks of every file, the released forecasts by round, and the
+    checks of what was written; a written forecast that fails them raises.
+    """
+    out = output or scratch_path(spark, "release")
+    rounds = spark.read.parquet(f"{root}/forecast_rounds.parquet").select("round_id", "first_csv", "second_csv")
+    files = rounds.unpivot("round_id", ["first_csv", "second_csv"], "file", "content")
+    records = materialize(csv_records(files, "content"), "forecast-records")
+    checks = materialize(E.delivered_file_checks(records, start, days), "forecast-file-checks")
+    table_sink(checks, f"{out}/file_checks")
+    accepted = checks.groupBy("round_id").agg(F.min("valid").alias("valid")).where("valid").select("round_id")
+    value = lambda i: F.get("fields", F.lit(i)).try_cast("double")
+    rows = records.where("record_no > 0").join(accepted, "round_id", "left_semi").select(
+        "round_id", "file", F.get("fields", F.lit(0)).try_cast("date").alias("date"), value(1).alias("revenue"), value(2).alias("cogs"))
+    first, second = (rows.where(F.col("file") == f).drop("file") for f in ("first_csv", "second_csv"))
+    blended = E.blend(first, second, keys=("round_id", "date"))
+    table_sink(blended.withColumnsRenamed({"date": "Date", "revenue": "Revenue", "cogs": "COGS"}), f"{out}/forecasts")
+    released = spark.read.parquet(f"{out}/forecasts")
+    last = F.date_add(F.lit(start).cast("date"), days - 1)
+    written = accepted.join(released, "round_id", "left").groupBy("round_id").agg(
+        ((F.count("Date") == days) & (F.countDistinct("Date") == days) & (F.min("Date") == F.lit(start).cast("date")) & (F.max("Date") == last)).alias("dates_match"),
+        ((F.count_if(F.col("Revenue") >= 0) == days) & (F.count_if(F.col("COGS") >= 0) == days)).alias("values_valid"))
+    table_sink(written, f"{out}/written_checks")
+    if spark.read.parquet(f"{out}/written_checks").where("not (dates_match and values_valid)").limit(1).count():
+        raise ValueError(f"a written forecast fails its checks, see {out}/written_checks")
+    return released
+
+
 # ---------------------------------------------------------------- feature frames and learned models
 
 def forecast_features(spark: SparkSession, root: str) -> DataFrame:
@@ -373,13 +424,16 @@ def _final_forecast(spark: SparkSession, root: str, family: str = "boosted") ->
 
 
 def final_forecast_job(spark: SparkSession, root: str, output: str | None = None,
-                       family: str = "boosted") -> DataFrame:
+                       family: str = "boosted", comparison: str | None = None) -> DataFrame:
     """Validate, backtest, refit on all usable history, save the models and forecast 548 days recursively.
 
     Writes: one-step and recursive scores on the last 365 days, each final
     model with its manifest, the forecast (ISO dates, horizon order) and its
-    validation report.  Returns the forecast: Date, Revenue, COGS.
+    validation report.  Returns the forecast: Date, Revenue, COGS.  With
+    ``comparison``, an output folder of :func:`feature_model_comparison`, the
+    family that won there is used.
     """
+    family = best_family(spark, comparison) if comparison else family
     out = output or scratch_path(spark, "final_forecast")
     cutoff = _holdout_cutoff(spark, root)
     report_sink(one_step_validation(spark, root, family, cutoff), f"{out}/one_step_scores")
@@ -387,13 +441,40 @@ def final_forecast_job(spark: SparkSession, root: str, output: str | None = None
     for t, m in _final_models(spark, root, family).items():
         MO.save_model(m, f"{out}/models/{t}")
     template = _horizon(spark, root)
-    fc = _final_forecast(spark, root, family)
-    forecast_export(fc, template, f"{out}/submission")
+    fc = materialize(_final_forecast(spark, root, family), "final-forecast")
+    _checked_export(fc, template, f"{out}/submission")
     written = _read_forecast_csv(spark, f"{out}/submission")
     report_sink(E.forecast_checks(written, template), f"{out}/submission_checks")
     return forecast_export(fc, template)
 
 
+def forecast_selection_job(spark: SparkSession, root: str, output: str | None = None,
+                           families=("linear", "ridge", "forest", "boosted")) -> DataFrame:
+    """Choose the model family that forecasts the last 365 days best unaided, then forecast the horizon with it.
+
+    Every family is fitted on the days before and rolled forward over the
+    validation days on its own predictions.  The best simple forecast of each
+    target is ranked with them as ``baseline``.  Writes the ranking and, if it
+    passes every check, the winner's forecast, refitted on all usable history.
+    """
+    out = output or scratch_path(spark, "selection")
+    cutoff = _holdout_cutoff(spark, root)
+    actual = _long(spark, root).select("target", "date", F.col("value").alias("actual"))
+    columns = ("target", "model", "n", "mae", "rmse", "r2")
+    simple = E.leaderboard(E.forecast_metrics(baseline_predictions(spark, root))).where("carried")
+    scores = simple.withColumn("model", F.lit("baseline")).select(*columns)
+    for family in families:
+        rolled = _recursive_validation(spark, root, family, cutoff).unpivot(["date"], list(TS.TARGETS), "target", "forecast")
+        scores = scores.unionByName(E.forecast_metrics(
+            rolled.join(actual, ["target", "date"]).withColumn("model", F.lit(family))).select(*columns))
+    ranked = materialize(E.leaderboard(scores), "family-ranking")
+    winner = ranked.where((F.col("target") == "revenue") & (F.col("model") != "baseline")).orderBy("rank").first()["model"]
+    table_sink(ranked.select(*columns, "rank", (F.col("model") == winner).alias("carried")), f"{out}/ranking")
+    forecast = materialize(_final_forecast(spark, root, winner), "selected-forecast")
+    _checked_export(forecast, _horizon(spark, root), f"{out}/forecast")
+    return spark.read.parquet(f"{out}/ranking")
+
+
 # ---------------------------------------------------------------- explanation and model store
 
 def feature_importance(spark: SparkSession, root: str, family: str = "boosted") -> DataFrame:
@@ -495,19 +576,14 @@ def _category_history(spark: SparkSession, root: str) -> DataFrame:
     return TS.calendar_spine(daily, keys, end=last).join(daily, [*keys, "date"], "left")
 
 
-def category_forecast_backtest(spark: SparkSession, root: str, days: int = 365, family: str = "ridge") -> DataFrame:
-    """Backtest the many-series model on each category's last ``days`` days, scored per category.
+def _backtest_predictions(spark: SparkSession, root: str, history: DataFrame, keys, days: int, family: str) -> DataFrame:
+    """Predictions of one model per target, trained across all series, for each series' last ``days`` days.
 
-    One model per target is fitted across all categories on the usable rows
-    before the hold-out, then scored two ways on the held-out days: one step
-    ahead with the observed lags, and recursively from the hold-out's first
-    day with predictions fed back as lags (one grouped-map task per category).
-    Rows: category, target, mode ('one_step' or 'recursive'), n, mae, rmse, r2.
+    ``mode`` is 'one_step' (observed lags) or 'recursive' (predictions fed back
+    as lags from the hold-out's first day, one grouped-map task per series).
     """
-    keys = ("category",)
-    hist = _category_history(spark, root)
     feats = materialize(TS.holdout_flag(
-        FE.forecast_features(hist, read_table(spark, root, "promotions"), None, keys), days, keys))
+        FE.forecast_features(history, read_table(spark, root, "promotions"), None, keys), days, keys))
     models = MO.fit_models(TS.usable_rows(feats.where(F.col("split") == "train")), FE.ADVANCE_FEATURES,
                            TS.TARGETS, family)
     valid = feats.where(F.col("split") == "validation")
@@ -520,9 +596,33 @@ def category_forecast_backtest(spark: SparkSession, root: str, days: int = 365,
     rec_long = (rec.unpivot([*keys, "date"], list(TS.TARGETS), "target", "forecast")
                 .join(actual, [*keys, "date", "target"], "inner")
                 .select(*keys, "target", "date", F.lit("recursive").alias("mode"), "actual", "forecast"))
-    preds = one[0].unionByName(one[1]).unionByName(rec_long)
-    return E.forecast_metrics(preds, (*keys, "target", "mode")).select(
-        *keys, "target", "mode", "n", "mae", "rmse", "r2")
+    return one[0].unionByName(one[1]).unionByName(rec_long)
+
+
+def category_forecast_backtest(spark: SparkSession, root: str, days: int = 365, family: str = "ridge") -> DataFrame:
+    """Backtest the many-series model on each category's last ``days`` days, scored per category.
+
+    Rows: category, target, mode ('one_step' or 'recursive'), n, mae, rmse, r2.
+    """
+    preds = _backtest_predictions(spark, root, _category_history(spark, root), ("category",), days, family)
+    return E.forecast_metrics(preds, ("category", "target", "mode")).select(
+        "category", "target", "mode", "n", "mae", "rmse", "r2")
+
+
+def region_forecast_backtest(spark: SparkSession, root: str, output: str | None = None, days: int = 365,
+                             family: str = "ridge") -> DataFrame:
+    """Backtest the many-series model per delivery region on its own last ``days`` days.
+
+    Lines without a known delivery zip are left out.  Writes the validation
+    predictions per region, target and mode, and scores what was written.
+    """
+    out = output or scratch_path(spark, "region-backtest")
+    regions = read_table(spark, root, "geography").select("zip", normalize_label("region").alias("region")).where("region is not null")
+    history = TS.daily_history(_lines(spark, root).join(regions, "zip"), ("region",))
+    table_sink(_backtest_predictions(spark, root, history, ("region",), days, family), f"{out}/validation_predictions")
+    written = spark.read.parquet(f"{out}/validation_predictions")
+    return E.forecast_metrics(written, ("region", "target", "mode")).select(
+        "region", "target", "mode", "n", "mae", "rmse", "r2")
 
 
 def feature_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -536,7 +636,3 @@ def best_family(spark: SparkSession, comparison_output: str) -> str:
     """The family named by :func:`feature_model_comparison` in its output folder."""
     row = spark.read.option("header", True).csv(f"{comparison_output}/best_family").collect()
     return row[0]["family"] if row else "boosted"
-
-
-def manifest_json(model: MO.FittedModel) -> str:
-    return json.dumps(model.manifest(), sort_keys=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shopcast.operators import metrics, views
+from shopcast.operators import campaigns, metrics, views
 from shopcast.plans import business
 from tests.oracle import assert_matches
 
@@ -48,6 +48,8 @@ CASES = {
     "peak_trough": (business.peak_trough, metrics.PEAK_TROUGH_SQL),
     "top_k_share": (business.top_k_share, metrics.TOP_K_SHARE_SQL),
     "top_return_groups": (business.top_return_groups, metrics.TOP_RETURN_GROUPS_SQL),
+    "promo_campaign_results": (business.promo_campaign_results, campaigns.PROMO_CAMPAIGN_RESULTS_SQL),
+    "traffic_lead_profile": (business.traffic_lead_profile, campaigns.TRAFFIC_LEAD_PROFILE_SQL),
     "return_reason_share": (business.return_reason_share, metrics.RETURN_REASON_SHARE_SQL),
 }
 
