@@ -31,6 +31,8 @@ PRESETS = {
     "boosted_final": dict(maxIter=600, maxDepth=4, stepSize=0.03, subsamplingRate=0.90, featureSubsetStrategy="0.9"),
 }
 RIDGE_ALPHA = 10.0
+# Partitions of the training rows of tree models; raise it (``params={"partitions": n}``) for very many series.
+TREE_PARTITIONS = 4
 
 
 # ---------------------------------------------------------------- imputation and scaling
@@ -204,20 +206,18 @@ class FittedModel:
                 "train_rows": self.train_rows, "params": self.params or {}}
 
 
-def _train_frame(train: DataFrame, features, target: str, medians: dict, sequential: bool) -> DataFrame:
-    """Imputed, assembled, cached training rows.
+def _train_frame(train: DataFrame, features, target: str, medians: dict, partitions: int) -> tuple[DataFrame, int]:
+    """Imputed, assembled, cached training rows and their number.
 
-    Boosting runs one small job per round, so a day-grain training set is kept
-    in few partitions (about 200,000 rows each) to cut per-round task
-    overhead; forests grow many trees per pass and keep the input partitions.
+    MLlib samples rows by partition and position.  So rows are dealt to a fixed
+    number of partitions by their values and sorted there, and the same rows
+    give the same trees however they arrive.
     """
     prep = apply_medians(train.select(*features, F.col(target).cast("double").alias("label")), medians)
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(prep).select(
-        "features", "label")
-    n = assembled.count()
-    if sequential:
-        assembled = assembled.coalesce(max(1, n // 200_000))
-    return assembled.cache(), n
+    dealt = prep.repartition(partitions, *features).sortWithinPartitions(*features, "label")
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(dealt).select(
+        "features", "label").cache()
+    return assembled, assembled.count()
 
 
 def _collect_medians(train: DataFrame, features) -> dict:
@@ -244,7 +244,7 @@ def fit_model(train: DataFrame, features, target: str, family: str, stage: str =
     key = f"{family}_{stage}" if stage else family
     p = dict(PRESETS[key])
     p.update(params or {})
-    data, n = _train_frame(train, features, target, medians, sequential=family == "boosted")
+    data, n = _train_frame(train, features, target, medians, p.pop("partitions", TREE_PARTITIONS))
     if family == "forest":
         p.setdefault("maxMemoryInMB", 512)
     est = (RandomForestRegressor if family == "forest" else GBTRegressor)(seed=seed, **p)

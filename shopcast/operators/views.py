@@ -16,6 +16,7 @@ from shopcast.functions import measures as M
 from shopcast.functions.buckets import delay_bucket
 from shopcast.functions.calendar import month_abbr, month_start, quarter_label, weekday_abbr
 from shopcast.functions.labels import normalize_label, sql_normalize
+from shopcast.session import materialize
 
 N = sql_normalize
 
@@ -212,10 +213,11 @@ FROM products
 def repeat_customer_orders(orders: DataFrame) -> DataFrame:
     """Orders of customers with more than one order (any status).
 
-    The per-customer count is a partial aggregate, so a customer holding a
-    large share of all orders never sits whole in one task.
+    The per-customer count is a partial aggregate.  Its result is written, so
+    that the join reads a plain table: Spark then splits a customer who holds a
+    large share of all orders among several tasks.
     """
-    repeaters = orders.groupBy("customer_id").count().where(F.col("count") > 1).select("customer_id")
+    repeaters = materialize(orders.groupBy("customer_id").count().where(F.col("count") > 1).select("customer_id"), "repeat-customers")
     return (orders.join(repeaters, "customer_id", "left_semi")
             .select("order_id", "customer_id", "order_date"))
 

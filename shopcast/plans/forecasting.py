@@ -19,6 +19,7 @@ from shopcast.operators import evaluate as E
 from shopcast.operators import explain as X
 from shopcast.operators import features as FE
 from shopcast.operators import models as MO
+from shopcast.operators import restock as RE
 from shopcast.operators import rollout as RO
 from shopcast.operators import timeseries as TS
 from shopcast.plans.business import _lines
@@ -625,6 +626,34 @@ def region_forecast_backtest(spark: SparkSession, root: str, output: str | None
         "region", "target", "mode", "n", "mae", "rmse", "r2")
 
 
+def restock_forecast_job(spark: SparkSession, root: str, output: str | None = None, horizon: int = 28) -> DataFrame:
+    """Forecast each product's demand for the next ``horizon`` days and rank products by what their stock will lack.
+
+    The model is first scored on the last ``horizon`` days of history, fitted on
+    what came before, then refitted.  Writes the score, the daily predictions
+    per product and the ranking.
+    """
+    out = output or scratch_path(spark, "restock")
+    orders = read_table(spark, root, "shop_orders").select("order_id", F.col("order_date").alias("date"))
+    lines = read_table(spark, root, "order_items").select("order_id", "product_id", "quantity").join(orders, "order_id")
+    daily = materialize(lines.where("product_id is not null and date is not null").groupBy("product_id", "date").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("units")), "product-days")
+    stock = materialize(RE.latest_stock(read_table(spark, root, "inventory")), "latest-stock")
+    first, last = daily.agg(F.min("date"), F.max("date")).first()
+    if last is None:
+        return RE.restock_ranking(stock, daily)
+    back = [last - dt.timedelta(horizon * k) for k in range(1, 14)]
+    origins = [o for o in back if (o - first).days >= 27]  # four weeks of history at least
+    if origins:
+        held_out = RE.demand_rows(daily, origins[:1], first, horizon).join(daily, ["product_id", "date"], "left").fillna(0, ["units"])
+        scored = held_out.select(F.col("units").alias("actual"), RE.fit_demand(daily, origins[1:], first, horizon).alias("forecast"))
+        report_sink(E.forecast_metrics(scored, ()), f"{out}/score")
+    ahead = RE.demand_rows(daily, [last], first, horizon)
+    table_sink(ahead.select("product_id", "date", RE.fit_demand(daily, origins, first, horizon).alias("units")), f"{out}/daily_predictions")
+    table_sink(RE.restock_ranking(stock, spark.read.parquet(f"{out}/daily_predictions")), f"{out}/ranking")
+    return spark.read.parquet(f"{out}/ranking")
+
+
 def feature_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every past-only feature of the wide one-step matrix with its group, type and null count."""
     sig = _daily_signals(spark, root)

@@ -34,7 +34,7 @@ def report_sink(df: DataFrame, path: str, fmt: str = "csv", single_file: bool =
         out = out.coalesce(1)
     writer = out.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.option("header", True).option("escape", '"').csv(path)
     else:
         writer.parquet(path)
     return path

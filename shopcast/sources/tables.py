@@ -121,19 +121,20 @@ def shop_tables(spark: SparkSession, root: str, names=SHOP_TABLES, fmt: str = "p
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
              date_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Read a CSV file with a header.
+    """Read CSV files with a header; quoted fields may hold commas, line breaks and doubled quotes.
 
-    With a schema the columns are typed on read; without one every column is
-    read as text and the listed ``date_cols`` that exist are parsed as ISO
-    dates.  Empty fields and ``NA`` / ``NaN`` markers become nulls.
+    With a schema its columns are taken by name and typed, and what cannot be
+    read becomes null; without one every column is text but for the listed
+    ``date_cols``.  Empty fields, ``NA`` and ``NaN`` are null.  Because of the
+    line breaks one file is read by one task: give a large table several files.
     """
-    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-              .option("nullValue", "").option("nanValue", "NaN").option("enforceSchema", False))
-    if schema is not None:
-        df = reader.schema(schema).csv(path)
-    else:
-        df = reader.csv(path)
-    for c in date_cols:
-        if c in df.columns:
-            df = df.withColumn(c, F.to_date(F.col(c)))
-    return df
+    df = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    fields = schema.fields if schema is not None else [
+        T.StructField(c, T.DateType() if c in date_cols else T.StringType()) for c in df.columns]
+    columns = []
+    for f in fields:
+        text = F.when(~F.col(f"`{f.name}`").isin("", "NA", "NaN"), F.col(f"`{f.name}`"))
+        if isinstance(f.dataType, T.IntegralType):
+            text = F.regexp_replace(text, r"\.0+$", "")  # whole numbers exported as floats
+        columns.append(text.try_cast(f.dataType).alias(f.name))
+    return df.select(*columns)

@@ -48,3 +48,13 @@ def test_clip_round_matches_numpy(spark):
     got = [r["x"] for r in clip_round(df, ["x"]).collect()]
     want = [None if v is None else float(np.round(max(v, 0.0), 2)) for v in vals]
     assert got == want
+
+
+def test_csv_and_parquet_hold_the_same_labels(spark):
+    # Made-up labels with line breaks, quotes and commas.
+    rows = [(1, 'a "quoted", label'), (2, "two\nlines"), (3, "NA"), (4, None)]
+    path = scratch_path(spark, "test-dirty-csv")
+    df = spark.createDataFrame(rows, "product_id long, category string")
+    df.coalesce(1).write.option("header", True).option("escape", '"').csv(path)
+    back = csv_scan(spark, path, df.schema).orderBy("product_id").collect()
+    assert [tuple(r) for r in back] == [*rows[:2], (3, None), (4, None)]
