@@ -60,3 +60,13 @@ def test_category_backtest_scores_both_modes_on_the_same_days(spark, sf001):
             assert one["n"] == rec["n"] > 0
             for r in (one, rec):
                 assert 0 <= r["mae"] <= r["rmse"] and r["r2"] <= 1
+
+
+def test_csv_exports_are_curated_like_parquet(spark, data_dir):
+    from shopcast.sources.tables import SHOP_TABLES, read_table
+
+    root, csv = f"{data_dir}/sf0.001", scratch_path(spark, "test-exports")
+    for name in SHOP_TABLES:
+        read_table(spark, root, name).write.option("header", True).option("escape", '"').csv(f"{csv}/{name}.csv")
+    counts = [sorted(quality.raw_ingest_curate(spark, r, fmt=f).collect()) for r, f in ((root, "parquet"), (csv, "csv"))]
+    assert counts[0] == counts[1]
