@@ -8,28 +8,32 @@ from pyspark.sql.window import Window
 
 from shopcast.session import materialize
 
-#: A hash is kept if its first ``SCALE_BITS`` bits are zero, that is one hash in 2 ** SCALE_BITS.
+#: A hash is kept if its first ``SCALE_BITS`` bits are zero, that is one hash in 2 ** SCALE_BITS, or if it is the text's smallest.
 SCALE_BITS = 2
 #: Bits kept of such a hash.
 HASH_BITS = 32
 
 
 def sketch(text: Column) -> Column:
-    """Sorted distinct hashes of the text's five-word shingles that fall below the fixed fraction.
+    """Sorted distinct hashes of the text's five-word shingles that fall below the fixed fraction, or else the smallest one.
 
-    A shorter text is one shingle; a text without words has none.
+    A shorter text is one shingle; a text without words has none.  So every
+    text with words has a sketch.  One that holds only a hash above the
+    fraction matches texts with the same smallest hash, but is not found
+    within a longer text, which keeps only hashes below the fraction.
     """
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    low = lambda h: F.shiftrightunsigned(h, 64 - SCALE_BITS) == 0
+    # one-element transform: the value is computed once, not once per use
+    let = lambda value, use: F.get(F.transform(F.array(value), use), 0)
 
     def hashes(w: Column) -> Column:
         at = F.sequence(F.lit(0), F.greatest(F.size(w) - 5, F.lit(0)))
-        each = F.transform(at, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(5)]))
-        kept = F.transform(F.filter(each, low), lambda h: F.shiftrightunsigned(h, 64 - SCALE_BITS - HASH_BITS))
+        each = F.transform(at, lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get(w, i + k) for k in range(5)]), 64 - SCALE_BITS - HASH_BITS))
+        low = lambda e: let(F.array_min(e), lambda least: F.filter(e, lambda h: (h < 2**HASH_BITS) | (h == least)))
+        kept = F.transform(let(each, low), lambda h: h.bitwiseAND(F.lit(2**HASH_BITS - 1)))
         return F.when(F.size(w) > 0, F.array_sort(F.array_distinct(kept))).otherwise(F.array().cast("array<bigint>"))
 
-    # one-element transform: the words are split once, not once per use
-    return F.get(F.transform(F.array(words), hashes), 0)
+    return let(words, hashes)
 
 
 def fingerprint(hashes: Column) -> Column:
@@ -38,9 +42,9 @@ def fingerprint(hashes: Column) -> Column:
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the smaller text's shingles that the other one has; 0 if a sketch is empty."""
+    """Estimated share of the smaller text's shingles that the other one has; 1 if neither has words, 0 if only one has."""
     least = F.least(F.size(a), F.size(b))
-    return F.when(least > 0, F.size(F.array_intersect(a, b)) / least).otherwise(F.lit(0.0))
+    return F.when(least > 0, F.size(F.array_intersect(a, b)) / least).otherwise((F.size(a) == F.size(b)).cast("double"))
 
 
 def followers(docs: DataFrame) -> DataFrame:

@@ -31,6 +31,19 @@ def test_containment_is_close_to_the_shared_share(spark):
     assert abs(row.n - 5000) < 250 and len(row.text) == 8 * row.n
 
 
+def test_short_texts_match_their_copies_only(spark):
+    texts = [f"short{i} text" for i in range(40)] + [" ".join(f"w{i}x{k}" for k in range(7)) for i in range(40)]
+    df = spark.createDataFrame(list(zip(texts, texts[1:] + texts[:1])), "a string, b string").select(sketch(F.col("a")).alias("a"), sketch(F.col("b")).alias("b"))
+    rows = df.select(containment(F.col("a"), F.col("a")).alias("same"), containment(F.col("a"), F.col("b")).alias("other"), fingerprint(F.col("a")).alias("text")).collect()
+    assert all(r.same == 1 and r.other == 0 and len(r.text) % 8 == 0 for r in rows)
+    assert len({r.text for r in rows}) == len(texts) and "" not in {r.text for r in rows}
+
+
+def test_texts_without_words(spark):
+    df = spark.createDataFrame([("", " \n", "a")], "a string, b string, c string").select(*[sketch(F.col(c)).alias(c) for c in "abc"])
+    assert tuple(df.select(containment(F.col("a"), F.col("b")), containment(F.col("a"), F.col("c"))).first()) == (1, 0)
+
+
 def test_odd_rows(documents):
     assert compare_with_edit(documents([])).count() == 0
     only = compare_with_edit(documents([(4, "abcd", "s")])).first()
