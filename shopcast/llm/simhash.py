@@ -152,7 +152,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The document with the smallest id of every component, with all its columns."""
-    grouped = near_duplicates(docs, id_col, text_col, words, max_bits)
-    kept = grouped.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept")).distinct()
-    return docs.join(kept, F.col(id_col) == F.col("_kept"), "left_semi").dropDuplicates([id_col])
+    """The document with the smallest id of every component, with all its columns.
+
+    A null id counts as larger than any other.  Different texts under one id,
+    or without an id, are different documents; of equal ids in a component one
+    row stays.  The rows are written with a key of their own that tells them apart.
+    """
+    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
+    rows = materialize(docs.select(doc.alias("doc"), key.alias("key")), "simhash-rows")
+    grouped = near_duplicates(rows.select("key", F.col("doc").getField(text_col).alias("text")), "key", "text", words, max_bits)
+    kept = grouped.where(F.col("key.row") == F.col("component_id.row")).select(F.col("key.row").alias("kept"))
+    return rows.join(kept, F.col("key.row") == F.col("kept"), "left_semi").select("doc.*")

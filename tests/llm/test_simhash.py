@@ -56,3 +56,10 @@ def test_odd_documents(documents):
     assert sorted(got) == [(4, 4), (5, 5), (7, 7), (8, 7), (8, 7), (9, 4)]
     assert sorted(r.doc_id for r in sh.drop_near_duplicates(documents(rows)).collect()) == [4, 5, 7]
     assert sh.near_duplicates(documents([])).count() == 0
+
+
+def test_documents_without_an_id_or_under_one_id_stay(documents):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(300)) for c in "abc")
+    rows = [(None, one, None), (None, two, None), (None, two, None), (6, three, None), (None, three, None), (3, "first text", None), (3, "second one", None), (3, "second one", None)]
+    kept = [(r.doc_id, r.text, r.key) for r in sh.drop_near_duplicates(documents(rows)).collect()]
+    assert sorted(kept, key=str) == sorted([(i, t, "extra") for i, t in [(None, one), (None, two), (6, three), (3, "first text"), (3, "second one")]], key=str)
