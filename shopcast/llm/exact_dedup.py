@@ -22,7 +22,7 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str, prefix_chars: int) -> Da
     )
 
 
-def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = 64) -> DataFrame:
+def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = 64, digest_col: str | None = None) -> DataFrame:
     """One row per input row: id, n_chars, text_hash, keep_id, group_size and kept.
 
     Texts are equal when they are identical after ``normalized``.  Of equal
@@ -38,7 +38,11 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Null and empty texts are equal.  Rows repeated under one id are copies of
     each other: one of them stays.  A null id sorts after every other id.  An
     empty table gives no rows.  Other columns are ignored.
+
+    With ``digest_col``, a column of that name holds the SHA-256 of every row's
+    normalised text, unique or not.
     """
+    digest = [] if digest_col is None else [digest_col]
     keyed = _keyed(docs, id_col, text_col, prefix_chars)
     narrow = materialize(keyed.select("n", "head"), "dedup-keys")
     lengths = materialize(narrow.groupBy("n").count().where("count > 1").select("n"), "dedup-lengths")
@@ -49,7 +53,7 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     hashed = materialize(
         keyed.join(heads, ["n", "head"], "left")
-        .select("id", "n", F.when(F.col("shared"), F.sha2("norm", 256)).alias("text_hash"))
+        .select("id", "n", F.when(F.col("shared"), F.sha2("norm", 256)).alias("text_hash"), *[F.sha2("norm", 256).alias(c) for c in digest])
         .withColumn("row", F.monotonically_increasing_id()),
         "dedup-hashes",
     )
@@ -60,10 +64,10 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     marked = hashed.where("text_hash is not null").join(groups, "text_hash").select(
         "id", "n", "text_hash", F.col("first.id").alias("keep_id"), F.col("rows").alias("group_size"),
-        (F.col("row") == F.col("first.row")).alias("kept"),
+        (F.col("row") == F.col("first.row")).alias("kept"), *digest,
     )
     unique = hashed.where("text_hash is null").select(
-        "id", "n", "text_hash", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")
+        "id", "n", "text_hash", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), *digest
     )
     return marked.unionByName(unique).withColumnsRenamed({"id": id_col, "n": "n_chars"})
 

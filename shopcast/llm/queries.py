@@ -48,10 +48,8 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of its group of equal texts."""
-    docs = _documents(spark, folder)
-    marked = exact_dedup.mark_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept")
-    texts = docs.select("doc_id", F.sha2(exact_dedup.normalized(F.col("text")), 256).alias("text_sha256"))
-    return marked.join(texts, "doc_id")
+    marked = exact_dedup.mark_duplicates(_documents(spark, folder), digest_col="text_sha256")
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def _tokenizer_file(name: str) -> str:

@@ -1,3 +1,6 @@
+import hashlib
+
+from shopcast.llm import queries
 from shopcast.llm.exact_dedup import drop_duplicates, mark_duplicates
 
 LONG = "word " * 30_000
@@ -27,3 +30,10 @@ def test_a_row_repeated_under_one_id_stays_once(documents):
 def test_empty_table(documents):
     assert mark_duplicates(documents([])).count() == 0
     assert drop_duplicates(documents([])).columns == documents([]).columns
+
+
+def test_query_returns_every_row_once(spark, documents, tmp_path):
+    rows = [(None, "a  b", "x"), (None, "c", "x"), (1, "a b", "x"), (1, "d", "x"), (1, "d", "x")]
+    documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    got = [(r.doc_id, r.text_sha256) for r in queries.exact_duplicates(spark, str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted([(i, hashlib.sha256(" ".join(t.split()).encode()).hexdigest()) for i, t, _ in rows], key=str)
