@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from shopcast.llm import bpe, exact_dedup, language_id, mixing, repeats, sharding, simhash, sketch, token_files, toxicity
+from shopcast.llm import bpe, divergence, exact_dedup, language_id, mixing, repeats, search, secrets, sharding, simhash, sketch, token_files, toxicity
 from shopcast.session import scratch_path
 
 
@@ -113,3 +113,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.remove_repeats(_documents(spark, folder))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sources of a language differ most in their words, and by which terms."""
+    return divergence.source_divergence(_documents(spark, folder))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets: counts by pattern, a digest of those spans, and all spans."""
+    ranks = bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken"))
+    found = secrets.find_secrets(_documents(spark, folder), ranks)
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    by_pattern = secrets.span_list(F.filter("spans", lambda s: s["kind"] != "random"))
+    return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"), F.sha2(by_pattern, 256).alias("base_sha256"), secrets.span_list(F.col("spans")).alias("spans"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return search.rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
