@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,17 @@ from shopcast.session import materialize
 UNIT = 1_000_000_000
 #: Terms that a task holds before it passes their counts on.
 HELD_TERMS = 1_000_000
+#: Counts that a task compares at a time: terms times sources.
+HELD_COUNTS = 2_000_000
 #: Keeps UTF-8 bytes of letters and of characters beyond ASCII, lowers A to Z, and makes a space of the rest.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences and documents of every term per lang and source, with a row without a term for every such group."""
+    """One row per lang and term: ``count``, ``documents`` and ``by_source``, the count of every source that has it.
+
+    Each lang also has a row without a term, which lists all its sources.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, documents = defaultdict(Counter), defaultdict(Counter)
@@ -50,7 +56,10 @@ def term_counts(docs: DataFrame) -> DataFrame:
     text = lambda name: F.coalesce(F.col(name), F.lit(""))
     parts = docs.select(text("lang").alias("lang"), text("source").alias("source"), text("text").cast("binary").alias("text")).mapInArrow(
         run, "lang string, source string, term string, count long, documents long")
-    return parts.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+    # one exchange serves both aggregations; the tasks' rows hardly shrink before it
+    found = parts.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+    each = F.collect_list(F.struct("source", "count")).alias("by_source")
+    return found.groupBy("lang", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"), each)
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -64,12 +73,20 @@ def divergence(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
-def _groups(counts: DataFrame, kept: DataFrame) -> DataFrame:
+def shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """``share`` of many counts, by long division to stay exact in 64 bits; ``totals`` include the number of terms."""
+    whole, rest = np.divmod(counts + 1, totals)
+    for _ in range(3):  # UNIT is 1000 ** 3
+        more, rest = np.divmod(rest * 1000, totals)
+        whole = whole * 1000 + more
+    return whole + 1
+
+
+def _groups(counts: DataFrame) -> DataFrame:
     """Every (lang, source) with ``total``, its occurrences of kept terms, and its lang's ``lang_total`` and ``terms``."""
-    langs = kept.groupBy("lang").agg(F.sum("count").alias("lang_total"), F.count("*").alias("terms"))
-    totals = kept.select("lang", F.explode("by_source").alias("s")).groupBy("lang", "s.source").agg(F.sum("s.count").alias("total"))
-    found = counts.where("term is null").select("lang", "source").join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
-    return found.na.fill(0, ["total", "lang_total", "terms"])
+    langs = counts.groupBy("lang").agg(F.sum("count").alias("lang_total"), F.count("term").alias("terms"))
+    totals = counts.select("lang", F.explode("by_source").alias("s")).groupBy("lang", "s.source").agg(F.sum("s.count").alias("total"))
+    return totals.join(langs, "lang")
 
 
 def _telling_terms(kept: DataFrame, groups: DataFrame, top: int) -> DataFrame:
@@ -90,37 +107,41 @@ def _telling_terms(kept: DataFrame, groups: DataFrame, top: int) -> DataFrame:
 
 
 def _source_pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
-    """Every other source of each group's lang by the divergence summed over all kept terms.
+    """Every other source of each group's lang by the divergence summed over all kept terms."""
+    known = {}
+    for g in groups.collect():  # one row per group, while the result has a row for every two of a lang
+        known.setdefault(g["lang"], []).append((g["source"], g["total"] + g["terms"]))
 
-    Terms with the same counts in every source are one cell.  A pair's cells
-    with a zero on one side follow from each source's own counts.
-    """
-    cells = materialize(kept.groupBy("lang", "by_source").agg(F.count("*").alias("n")), "divergence-cells")
-    each = cells.select("lang", "n", "by_source", F.explode("by_source").alias("a"))
-    pair = ["lang", "source", "other"]
-    both = each.select("lang", "n", "a", F.explode(F.filter("by_source", lambda s: s["source"] != F.col("a.source"))).alias("b"))
-    both = both.groupBy("lang", F.col("a.source").alias("source"), F.col("b.source").alias("other"), F.col("a.count").alias("x"), F.col("b.count").alias("y")).agg(F.sum("n").alias("n"))
-    alone = each.groupBy("lang", F.col("a.source").alias("source"), F.col("a.count").alias("x")).agg(F.sum("n").alias("n"))
-    sides = groups.select(*(F.col(c).alias(f"other_{c}" if c in ("source", "total") else c) for c in ("lang", "source", "total")))
-    pairs = groups.select("lang", "source", "total", "terms").join(sides, "lang").where("source <> other_source").withColumnRenamed("other_source", "other")
-
-    def rows(df: DataFrame, *signed: tuple[Column | str, Column | str, int]) -> DataFrame:
-        """Each row adds its terms to some of the pair's cells and takes them from others."""
-        parts = [F.struct(F.col(x).alias("x") if isinstance(x, str) else x.alias("x"), F.col(y).alias("y") if isinstance(y, str) else y.alias("y"), (F.col("n") * s).alias("n")) for x, y, s in signed]
-        return df.select(*pair, F.explode(F.array(*parts)).alias("c")).select(*pair, "c.*")
-
-    none = F.lit(0).cast("long")
-    others = pairs.select(*pair)
-    left = alone.join(others, ["lang", "source"])
-    right = alone.withColumnsRenamed({"source": "other", "x": "y"}).join(others, ["lang", "other"])
-    filled = rows(both, ("x", "y", 1), ("x", none, -1), (none, "y", -1), (none, none, 1))
-    filled = filled.unionByName(rows(left, ("x", none, 1), (none, none, -1))).unionByName(rows(right, (none, "y", 1), (none, none, -1)))
-    filled = filled.unionByName(rows(pairs.withColumn("n", F.col("terms")), (none, none, 1)))
-    counted = filled.groupBy(*pair, "x", "y").agg(F.sum("n").alias("n")).where("n > 0").join(pairs, pair)
-    f = divergence(share(F.col("x"), F.col("total"), F.col("terms")), share(F.col("y"), F.col("other_total"), F.col("terms")))
-    summed = pairs.select(*pair).join(counted.groupBy(*pair).agg(F.sum(F.col("n") * f).alias("value")), pair, "left").na.fill(0, ["value"])
-    order = Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "other")
-    return summed.select("lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item"), "value", F.row_number().over(order).alias("rank"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for b in batches:
+            step = max(1, HELD_COUNTS // max(map(len, known.values()), default=1))
+            for at in range(0, len(b), step):
+                part = b.slice(at, step)
+                langs = np.array(part["lang"].to_pylist(), object)
+                for lang in set(langs):
+                    own = part.filter(pa.array(langs == lang))
+                    names, totals = zip(*known[lang])
+                    number, lists = {name: i for i, name in enumerate(names)}, own["by_source"]
+                    counts = np.zeros((len(own), len(names)), "int64")
+                    term = np.repeat(np.arange(len(own)), lists.value_lengths().to_numpy())
+                    entries = lists.flatten()
+                    counts[term, [number[s] for s in entries.field("source").to_pylist()]] = entries.field("count").to_numpy()
+                    p = shares(counts, np.array(totals))
+                    total = sums.setdefault(lang, (names, np.zeros((len(names), len(names)), "int64")))[1]
+                    for i in range(len(names)):
+                        total[i] += ((p[:, i : i + 1] - p) ** 2 // p).sum(0)
+        for lang, (names, total) in sums.items():
+            n = len(names)
+            columns = [pa.array([lang] * n * n), pa.array(np.repeat(np.array(names, object), n)), pa.array(list(names) * n), pa.array(total.ravel())]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "item", "value"])
+
+    compared = kept.select("lang", "by_source").mapInArrow(run, "lang string, source string, item string, value long")
+    named = groups.select("lang", "source")
+    pairs = named.join(named.withColumnRenamed("source", "item"), "lang").withColumn("value", F.lit(0).cast("long"))  # a lang without kept terms has pairs, too
+    summed = pairs.unionByName(compared).where("source <> item").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    order = Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item")
+    return summed.select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(order).alias("rank"))
 
 
 def source_divergence(docs: DataFrame, least_documents: int = 3, top: int = 200) -> DataFrame:
@@ -138,9 +159,6 @@ def source_divergence(docs: DataFrame, least_documents: int = 3, top: int = 200)
     occur; a group without kept terms still has its pairs; an empty table gives no rows.  Other
     columns are ignored.
     """
-    counts = materialize(term_counts(docs), "term-counts")
-    by_source = F.sort_array(F.collect_list(F.struct("source", "count")))
-    kept = counts.where("term is not null").groupBy("lang", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"), by_source.alias("by_source"))
-    kept = materialize(kept.where(F.col("documents") >= least_documents).drop("documents"), "kept-terms")
-    groups = materialize(_groups(counts, kept), "term-groups")
+    counts = materialize(term_counts(docs).where((F.col("documents") >= least_documents) | F.col("term").isNull()).drop("documents"), "term-counts")
+    kept, groups = counts.where("term is not null"), materialize(_groups(counts), "term-groups")
     return _source_pairs(kept, groups).unionByName(_telling_terms(kept, groups, top))

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from shopcast.llm import divergence, queries
@@ -49,8 +50,9 @@ def test_equals_plain_counting(spark, top):
 
 def test_counts_beyond_64_bits_stay_exact(spark):
     df = spark.range(1).selectExpr("20000000000 as c", "900000000000 as n", "1000000 as v")
-    row = df.select(divergence.share(df.c, df.n, df.v)).first()
-    assert row[0] == 1 + 10**9 * (20_000_000_000 + 1) // (900_000_000_000 + 1_000_000)
+    exact = 1 + 10**9 * (20_000_000_000 + 1) // (900_000_000_000 + 1_000_000)
+    assert df.select(divergence.share(df.c, df.n, df.v)).first()[0] == exact
+    assert divergence.shares(np.array([20_000_000_000]), np.array([900_001_000_000])).tolist() == [exact]
 
 
 def test_query_of_an_empty_table(spark, folder):
