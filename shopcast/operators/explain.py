@@ -1,33 +1,29 @@
 """Explaining fitted forecast models: importances, permutation importance, partial dependence.
 
-Permutation variants (feature x repeat) are tagged rows of one frame, scored
-in a single prediction pass and aggregated in one grouped job.  Partial
+Permutation importance scores each row and its shuffled partner once per
+repeat, and re-evaluates only what depends on the shuffled feature.  Partial
 dependence pins a feature by exploding a small literal grid on each row.
 """
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopcast.operators.models import FittedModel
+from shopcast.operators.models import FittedModel, exported
+from shopcast.session import materialize
+
+# Rows scored at a time for every feature.
+HELD_ROWS = 2_000
 
 
 def feature_importance(models: dict[str, FittedModel], top: int = 15) -> DataFrame:
     """Tree importances normalised to 1, else absolute standardised coefficients, else zeros; ranked."""
-    rows = []
-    for target, m in models.items():
-        if m.spark_model is not None:
-            vals = np.array(m.spark_model.featureImportances.toArray(), dtype=float)
-        elif m.coef is not None:
-            vals = np.abs(np.array(m.coef, dtype=float))
-        else:
-            vals = np.zeros(len(m.features))
-        total = vals.sum()
-        if m.spark_model is not None and total > 0:
-            vals = vals / total
-        rows += [(target, f, float(v)) for f, v in zip(m.features, vals)]
+    rows = [(target, f, float(v)) for target, m in models.items() for f, v in zip(m.features, m.importances())]
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
@@ -41,38 +37,56 @@ def _with_row_id(rows: DataFrame, order_col: str = "date") -> DataFrame:
     return rows.withColumn("_rid", F.row_number().over(Window.orderBy(order_col)) - 1)
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Deal few rows that are costly to score to as many tasks as a shuffle has."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def permutation_importance(model: FittedModel, rows: DataFrame, repeats: int = 5, seed: int = 2026,
                            order_col: str = "date") -> DataFrame:
     """Mean and population deviation of the RMSE rise when one feature is shuffled across rows.
 
     For repeat r the rows are put in a seeded random order; row i takes the
-    feature value of the row at position i of that order.  The unshuffled
-    prediction of each row is scored in the same aggregate, so a feature the
-    model ignores gets exactly 0.
+    feature value of the row at position i of that order.  Both rows travel
+    together once per repeat, and each feature changes only the part of the
+    prediction that depends on it: of a tree model, the trees that split on it.
+    So a feature the model ignores gets exactly 0.
     """
-    feats = list(model.features)
-    target = model.target
+    feats, target = list(model.features), model.target
     base = _with_row_id(rows.select(order_col, target, *feats), order_col)
-    perms = []
-    for r in range(repeats):
-        shuffled = base.select("_rid").withColumn(
-            "_pos", F.row_number().over(Window.orderBy(F.rand(seed + r), "_rid")) - 1)
-        perms.append(shuffled.select(F.lit(r).alias("_rep"), F.col("_pos").alias("_rid"),
-                                     F.col("_rid").alias("_src")))
-    perm = perms[0]
-    for p in perms[1:]:
-        perm = perm.unionByName(p)
-    src = base.select(F.col("_rid").alias("_src"), *[F.col(c).alias(f"_s_{c}") for c in feats])
-    pairs = base.join(perm, "_rid").join(src, "_src")
-    scored_base = model.predict(base).select("_rid", F.col("forecast").alias("_base"))
-    variants = pairs.withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(len(feats) - 1))))
-    variants = variants.withColumns({c: F.when(F.col("_j") == i, F.col(f"_s_{c}")).otherwise(F.col(c))
-                                     for i, c in enumerate(feats)}).drop(*[f"_s_{c}" for c in feats])
-    scored = model.predict(variants).join(scored_base, "_rid")
-    e_perm = F.col(target) - F.col("forecast")
-    e_base = F.col(target) - F.col("_base")
-    rises = scored.groupBy("_j", "_rep").agg(
-        (F.sqrt(F.avg(e_perm * e_perm)) - F.sqrt(F.avg(e_base * e_base))).alias("_rise"))
+    own = model.prepare(base).select("_rid", F.col(target).cast("double").alias("_y"),
+                                     F.array(*[F.col(c).cast("double") for c in feats]).alias("_x"))
+    perms = [base.select("_rid").withColumn("_pos", F.row_number().over(Window.orderBy(F.rand(seed + r), "_rid")) - 1)
+             .select(F.lit(r).alias("_rep"), F.col("_pos").alias("_rid"), F.col("_rid").alias("_src")) for r in range(repeats)]
+    other = own.select(F.col("_rid").alias("_src"), F.col("_x").alias("_s"))
+    pairs = own.join(functools.reduce(DataFrame.unionByName, perms), "_rid").join(other, "_src")
+    params, width = exported({target: model})[target], len(feats)
+
+    def errors(batches):
+        trees = params["trees"]
+        index = None if trees is None else [np.searchsorted(trees.roots, roots) for roots in trees.trees_of(width)]
+        for b in batches:
+            for at in range(0, len(b), HELD_ROWS):
+                part = b.slice(at, HELD_ROWS)
+                matrix = lambda c: part[c].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+                X, S, y = matrix("_x"), matrix("_s"), part["_y"].to_numpy(zero_copy_only=False)
+                each = None if trees is None else trees.contributions(X)
+                before = params["intercept"] + X @ np.array(params["coef"]) if trees is None else trees.base + each.sum(axis=1)
+                repeat, n = np.unique(part["_rep"].to_numpy(), return_inverse=True)
+                squared = lambda forecast: np.bincount(n, (y - forecast) ** 2)
+                for j in range(width):
+                    after = before
+                    if trees is None:
+                        after = before + params["coef"][j] * (S[:, j] - X[:, j])
+                    elif len(index[j]):
+                        moved = X.copy()
+                        moved[:, j] = S[:, j]
+                        after = before + (trees.contributions(moved, trees.roots[index[j]]) - each[:, index[j]]).sum(axis=1)
+                    yield pa.RecordBatch.from_pydict({"_rep": pa.array(repeat, pa.int32()), "_j": pa.array([j] * len(repeat), pa.int32()),
+                                                      "n": np.bincount(n), "after": squared(after), "before": squared(before)})
+
+    sums = _spread(pairs.select("_rep", "_y", "_x", "_s")).mapInArrow(errors, "_rep int, _j int, n long, after double, before double")
+    rises = sums.groupBy("_j", "_rep").agg((F.sqrt(F.sum("after") / F.sum("n")) - F.sqrt(F.sum("before") / F.sum("n"))).alias("_rise"))
     names = F.array(*[F.lit(c) for c in feats])
     out = rises.groupBy("_j").agg(F.avg("_rise").alias("permutation_importance_mean"),
                                   F.stddev_pop("_rise").alias("permutation_importance_std"))
@@ -93,7 +107,7 @@ def pd_grid(rows: DataFrame, feature: str, size: int = 30) -> list[float]:
 
 def partial_dependence(model: FittedModel, rows: DataFrame, features, size: int = 30) -> DataFrame:
     """Mean prediction over all rows with one feature pinned at each grid value."""
-    parts = []
+    parts, rows = [], materialize(_spread(rows.select(*model.features)), "dependence-rows")
     for feat in features:
         grid = pd_grid(rows, feat, size)
         if not grid:

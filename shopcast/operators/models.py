@@ -3,9 +3,10 @@
 Training sets are day-grain (one row per series and day), so they are small
 even when the raw tables are not.  Least squares and ridge are solved from
 sufficient statistics: Spark aggregates means and centred cross-products in
-two passes and only the p x p system reaches the driver.  Forests and boosted
-trees are MLlib estimators.  A fitted model also exports its parameters (tree
-nodes or coefficients) so a roll-out task can evaluate it without Spark.
+two passes and only the p x p system reaches the driver.  Forests are MLlib
+estimators, boosted trees come from ``boosting``.  A fitted model also exports
+its parameters (tree nodes or coefficients) so a roll-out task can evaluate it
+without Spark.
 """
 
 from __future__ import annotations
@@ -14,12 +15,15 @@ import dataclasses
 import json
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.session import scratch_path
+from shopcast.functions.trees import Trees
+from shopcast.operators.boosting import BLOCK_ROWS, Boosting, fit_boosted
+from shopcast.session import run_concurrently, scratch_path
 
 SEED = 2026
 
@@ -27,11 +31,11 @@ SEED = 2026
 PRESETS = {
     "forest": dict(numTrees=300, maxDepth=12, minInstancesPerNode=5, featureSubsetStrategy="all"),
     "forest_final": dict(numTrees=400, maxDepth=14, minInstancesPerNode=4, featureSubsetStrategy="all"),
-    "boosted": dict(maxIter=500, maxDepth=4, stepSize=0.03, subsamplingRate=0.85, featureSubsetStrategy="0.85"),
-    "boosted_final": dict(maxIter=600, maxDepth=4, stepSize=0.03, subsamplingRate=0.90, featureSubsetStrategy="0.9"),
+    "boosted": dict(rounds=500, depth=4, rate=0.03, rows=0.85, columns=0.85),
+    "boosted_final": dict(rounds=600, depth=4, rate=0.03, rows=0.90, columns=0.90),
 }
 RIDGE_ALPHA = 10.0
-# Partitions of the training rows of tree models; raise it (``params={"partitions": n}``) for very many series.
+# Partitions of a forest's training rows; raise it (``params={"partitions": n}``) for very many series.
 TREE_PARTITIONS = 4
 
 
@@ -169,8 +173,8 @@ class FittedModel:
     intercept: float | None = None
     coef: np.ndarray | None = None
     spark_model: object = None
-    trees: list | None = None
-    tree_weights: list | None = None
+    trees: Trees | None = None
+    gains: list | None = None
     params: dict | None = None
 
     def prepare(self, df: DataFrame) -> DataFrame:
@@ -181,24 +185,42 @@ class FittedModel:
         return out
 
     def predict(self, df: DataFrame, name: str = "forecast") -> DataFrame:
-        """``df`` plus a ``name`` column of predictions (JVM-side; MLlib for trees).
+        """``df`` plus a ``name`` column of predictions.
 
         Feature columns come back imputed (and scaled for linear families).
         """
         prep = self.prepare(df)
-        if self.spark_model is None:
+        if self.coef is not None:
             return prep.withColumn(name, linear_prediction(self.features, self.intercept, self.coef))
+        if self.spark_model is None:
+            return prep.withColumn(name, self._tree_prediction())
         assembled = VectorAssembler(inputCols=list(self.features), outputCol="_features").transform(prep)
         model = self.spark_model.copy()
         model.setFeaturesCol("_features").setPredictionCol(name)
         return model.transform(assembled).drop("_features")
 
+    def _tree_prediction(self) -> F.Column:
+        trees, width = self.trees, len(self.features)
+
+        @F.arrow_udf("double")
+        def predicted(rows: pa.Array) -> pa.Array:
+            return pa.array(trees.predict(rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)))
+
+        return predicted(F.array(*[F.col(c).cast("double") for c in self.features]))
+
+    def importances(self) -> np.ndarray:
+        """The trees' own importances, normalised to 1; else absolute standardised coefficients."""
+        if self.coef is not None:
+            return np.abs(np.array(self.coef, dtype=float))
+        vals = np.array(self.gains if self.spark_model is None else self.spark_model.featureImportances.toArray(), dtype=float)
+        return vals / vals.sum() if vals.sum() > 0 else vals
+
     def export(self) -> dict:
         """Parameters for evaluation outside Spark (roll-out tasks)."""
         return {"family": self.family, "features": list(self.features), "medians": self.medians,
                 "means": self.means, "scales": self.scales, "intercept": self.intercept,
                 "coef": None if self.coef is None else [float(x) for x in self.coef],
-                "trees": self.trees, "tree_weights": self.tree_weights}
+                "trees": self.trees}
 
     def manifest(self) -> dict:
         return {"family": self.family, "target": self.target, "seed": self.seed,
@@ -241,51 +263,59 @@ def fit_model(train: DataFrame, features, target: str, family: str, stage: str =
         n = train.count()
         return FittedModel(family, target, features, medians, n, seed, means, scales, intercept, coef,
                            params={"alpha": ridge})
-    key = f"{family}_{stage}" if stage else family
-    p = dict(PRESETS[key])
-    p.update(params or {})
+    if family == "boosted":
+        return fit_models(train, features, (target,), family, stage, seed, params)[target]
+    p = _preset(family, stage, params)
     data, n = _train_frame(train, features, target, medians, p.pop("partitions", TREE_PARTITIONS))
-    if family == "forest":
-        p.setdefault("maxMemoryInMB", 512)
-    est = (RandomForestRegressor if family == "forest" else GBTRegressor)(seed=seed, **p)
-    model = est.fit(data)
+    model = RandomForestRegressor(seed=seed, **{"maxMemoryInMB": 512} | p).fit(data)
     data.unpersist()
-    fm = FittedModel(family, target, features, medians, n, seed, spark_model=model, params=p)
-    return fm
+    return FittedModel(family, target, features, medians, n, seed, spark_model=model, params=p)
+
+
+def _preset(family: str, stage: str, params: dict | None) -> dict:
+    return PRESETS[f"{family}_{stage}" if stage else family] | (params or {})
+
+
+def _fit_boosted(train: DataFrame, features: tuple, targets: tuple, stage: str, seed: int, params: dict | None) -> dict[str, FittedModel]:
+    """Boosted trees of all targets together, so that the columns are imputed and binned once."""
+    p = _preset("boosted", stage, params)
+    block_rows = p.pop("block_rows", BLOCK_ROWS)
+    train = train.where(F.coalesce(*[F.col(t).cast("double") for t in targets]).isNotNull())
+    medians = {c: 0.0 if m is None else m for c, m in _collect_medians(train, features).items()}
+    prep = apply_medians(train.select(*features, *targets), medians)
+    counts = train.agg(*[F.count(t).alias(t) for t in targets]).first()
+    fitted = fit_boosted(prep, features, targets, Boosting(seed=seed, **p), block_rows)
+    return {t: FittedModel("boosted", t, features, medians, counts[t], seed, trees=trees, gains=gains.tolist(), params=p)
+            for t, (trees, gains) in fitted.items()}
 
 
 def export_trees(fm: FittedModel) -> FittedModel:
-    """Read the fitted trees' nodes from the model's saved form into plain arrays."""
-    spark = train_session(fm)
-    path = scratch_path(spark, f"model-{fm.family}-{fm.target}")
+    """Read a fitted forest's nodes from the model's saved form into flat arrays."""
+    path = scratch_path(train_session(fm), f"model-{fm.family}-{fm.target}")
     fm.spark_model.write().save(path)
-    nodes = spark.read.parquet(f"{path}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
-        "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold").collect()
-    by_tree: dict[int, list] = {}
-    for r in nodes:
-        by_tree.setdefault(int(r["treeID"]), []).append(r)
-    trees = []
-    for tid in sorted(by_tree):
-        rows = sorted(by_tree[tid], key=lambda r: r["id"])
-        size = max(r["id"] for r in rows) + 1
-        feat, thr, left, right, value = [-1] * size, [0.0] * size, [-1] * size, [-1] * size, [0.0] * size
-        for r in rows:
-            i = r["id"]
-            value[i] = float(r["prediction"])
-            left[i], right[i] = int(r["leftChild"]), int(r["rightChild"])
-            if left[i] >= 0:
-                feat[i] = int(r["featureIndex"])
-                thr[i] = float(r["leftCategoriesOrThreshold"][0])
-        trees.append({"feature": feat, "threshold": thr, "left": left, "right": right, "value": value})
-    fm.trees = trees
-    if fm.family == "boosted":
-        fm.tree_weights = [float(w) for w in fm.spark_model.treeWeights]
-    else:
-        fm.tree_weights = [1.0 / len(trees)] * len(trees)
+    split = F.col("nodeData.split")
+    nodes = train_session(fm).read.parquet(f"{path}/data").select(
+        F.col("treeID").alias("tree"), "nodeData.id", F.col("nodeData.prediction").alias("value"),
+        F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"),
+        split["featureIndex"].alias("feature"), F.get(split["leftCategoriesOrThreshold"], F.lit(0)).alias("threshold"),
+    ).orderBy("tree", "id").toPandas()
+    count, own = int(nodes["tree"].nunique()), np.arange(len(nodes))
+    roots = np.flatnonzero(nodes["id"].to_numpy() == 0)
+    first, leaf = np.repeat(roots, np.diff([*roots, len(nodes)])), nodes["left"].to_numpy() < 0
+    child = lambda side: np.where(leaf, own, first + nodes[side].to_numpy())
+    fm.trees = Trees(np.where(leaf, 0, nodes["feature"]).astype("int64"), np.where(leaf, np.inf, nodes["threshold"]),
+                     child("left"), child("right"), np.where(leaf, nodes["value"], 0.0) / count, roots, fm.spark_model.getMaxDepth())
     return fm
 
 
+def exported(models: dict[str, FittedModel]) -> dict[str, dict]:
+    """Each model's parameters for evaluation outside Spark, with a forest's nodes read once."""
+    for m in models.values():
+        if m.spark_model is not None and m.trees is None:
+            export_trees(m)
+    return {t: m.export() for t, m in models.items()}
+
+
 def train_session(fm: FittedModel):
     from pyspark.sql import SparkSession
 
@@ -304,24 +334,23 @@ def predict_exported(params: dict, X: np.ndarray) -> np.ndarray:
         means = np.array([params["means"][c] for c in feats])
         scales = np.array([params["scales"][c] for c in feats])
         return params["intercept"] + ((X - means) / scales) @ np.array(params["coef"])
-    out = np.zeros(X.shape[0])
-    for w, t in zip(params["tree_weights"], params["trees"]):
-        feat, thr, left, right, value = t["feature"], t["threshold"], t["left"], t["right"], t["value"]
-        for r in range(X.shape[0]):
-            i = 0
-            while left[i] >= 0:
-                i = left[i] if X[r, feat[i]] <= thr[i] else right[i]
-            out[r] += w * value[i]
-    return out
+    return params["trees"].predict(X)
+
+
+NODE_COLUMNS = ("feature", "threshold", "left", "right", "value")
 
 
 def save_model(fm: FittedModel, path: str) -> str:
-    """Save a fitted model: the MLlib model (trees) or its parameters, plus a JSON manifest."""
+    """Save a fitted model: the MLlib model (forest), tree nodes (boosted) or coefficients, plus a JSON manifest."""
     spark = train_session(fm)
+    params = fm.export() | {"trees": None, "gains": fm.gains}
     if fm.spark_model is not None:
         fm.spark_model.write().save(f"{path}/model")
-    params = fm.export()
-    params["trees"] = None
+    elif fm.trees is not None:
+        nodes = [(i, *(getattr(fm.trees, c)[i].item() for c in NODE_COLUMNS)) for i in range(len(fm.trees.feature))]
+        spark.createDataFrame(nodes, "node int, feature int, threshold double, left int, right int, value double") \
+            .coalesce(1).write.mode("errorifexists").parquet(f"{path}/model")
+        params["shape"] = {"roots": fm.trees.roots.tolist(), "depth": fm.trees.depth, "base": fm.trees.base}
     spark.createDataFrame([(json.dumps(params), json.dumps(fm.manifest()))], "params string, manifest string") \
         .coalesce(1).write.mode("errorifexists").json(f"{path}/manifest")
     return path
@@ -329,7 +358,7 @@ def save_model(fm: FittedModel, path: str) -> str:
 
 def load_model(path: str, target: str | None = None) -> FittedModel:
     """Load a model written by :func:`save_model`."""
-    from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+    from pyspark.ml.regression import RandomForestRegressionModel
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
@@ -338,9 +367,10 @@ def load_model(path: str, target: str | None = None) -> FittedModel:
     fm = FittedModel(manifest["family"], manifest["target"], tuple(manifest["features"]), params["medians"],
                      manifest["train_rows"], manifest["seed"], params["means"], params["scales"],
                      params["intercept"], None if params["coef"] is None else np.array(params["coef"]),
-                     params=manifest["params"])
+                     gains=params.get("gains"), params=manifest["params"])
     if fm.family == "boosted":
-        fm.spark_model = GBTRegressionModel.load(f"{path}/model")
+        nodes, shape = spark.read.parquet(f"{path}/model").orderBy("node").toPandas(), params["shape"]
+        fm.trees = Trees(*(nodes[c].to_numpy() for c in NODE_COLUMNS), np.array(shape["roots"]), shape["depth"], shape["base"])
     elif fm.family == "forest":
         fm.spark_model = RandomForestRegressionModel.load(f"{path}/model")
     return fm
@@ -348,12 +378,8 @@ def load_model(path: str, target: str | None = None) -> FittedModel:
 
 def fit_models(train: DataFrame, features, targets, family: str, stage: str = "", seed: int = SEED,
                params: dict | None = None) -> dict[str, FittedModel]:
-    """Fit one model per target, submitting the fits as concurrent Spark jobs.
-
-    Boosting runs one small job per round, so fitting the targets side by
-    side keeps the cluster busy instead of waiting on one chain of jobs.
-    """
-    from shopcast.session import run_concurrently
-
+    """Fit one model per target: boosted trees together, other families as concurrent Spark jobs."""
+    if family == "boosted":
+        return _fit_boosted(train, tuple(features), tuple(targets), stage, seed, params)
     return run_concurrently({t: (lambda t=t: fit_model(train, features, t, family, stage, seed, params))
                              for t in targets})

@@ -4,22 +4,25 @@ A window with no partition key would pull every row into one task.  For a
 rank, the rows are range-partitioned and sorted on the order keys, each row
 gets its position inside its partition, the result is written so later steps
 see exactly the same partitions, and per-partition row counts (one number per
-partition) give each partition's offset.  Quantiles need positions, not
-ranks: equal values are counted first, and the distinct values go through the
-same range-partitioned scheme with running counts instead of row numbers.
+partition) give each partition's offset.  Quantiles need neither a sort nor a
+shuffle of the values: counting them in ever narrower bins leads to the wanted
+order statistics.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopcast.session import materialize
 
 _POS_BITS = 33
+# Bins that a range is split into at a time, and the range in which their widths are computed.
+_BINS = 4096
+_LARGEST = 8e307
 
 
 def global_rank(df: DataFrame, order_cols: list, name: str = "rank", partitions: int | None = None) -> DataFrame:
@@ -44,81 +47,57 @@ def global_rank(df: DataFrame, order_cols: list, name: str = "rank", partitions:
     return tagged.withColumn(name, (F.element_at(offset_map, pid) + pos + 1).cast("bigint")).drop("_mid")
 
 
-def grouped_quantiles(df: DataFrame, groups, value: str, qs, partitions: int | None = None) -> dict:
+def grouped_quantiles(df: DataFrame, groups, value: str, qs, extents: dict | None = None) -> dict:
     """Exact quantiles of ``value`` per group, with linear interpolation between order statistics.
 
-    Equal values are first counted per (group, value) -- a partial aggregate
-    that Spark combines map-side, so a value held by a third of all rows
-    becomes one row -- and the counts are written once.  The distinct values are
-    then range-sorted: each sorted partition adds a running count (the
-    partitions are range-ordered, so partition offsets make the counts global),
-    the result is written once, and the few rows holding the wanted positions
-    are read back.  Returns {group tuple: [float, ...]} (nulls ignored; groups
-    with no values are absent).
+    The first pass finds each group's count and range.  Every further pass
+    counts the values of the bins of each range that holds a wanted order
+    statistic, for all groups at once, and goes on with the bin that holds it;
+    a bin of equal values ends the search.  Only counts per bin are shuffled, so
+    a value or group that holds most rows does no harm, and money or day
+    counts need two to four passes.  Returns {group tuple: [float, ...]};
+    nulls and NaN are ignored, and groups without values are absent.  Known
+    ``extents``, {group tuple: (least, greatest, count)}, save the first pass.
     """
     groups = list(groups)
-    counted = materialize(df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-                          .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_w")), "quantile-values")
-    return _ranked_quantiles(counted, groups, qs, partitions)
-
-
-def _ranked_quantiles(counted: DataFrame, groups, qs, partitions: int | None = None) -> dict:
-    """Quantiles read off a distributed running count of the (group, value, count) rows."""
-    n = partitions or int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [*groups, "_v"]
-    ordered = counted.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    fields = [*[f for f in counted.schema.fields], T.StructField("_pid", T.IntegerType()),
-              T.StructField("_cum", T.LongType())]
-
-    def running_count(batches):
-        total = 0
-        for pdf in batches:
-            cum = pdf["_w"].cumsum() + total
-            if len(cum):
-                total = int(cum.iloc[-1])
-            pdf["_cum"] = cum.astype("int64")
-            yield pdf
-
-    tagged = materialize(ordered.withColumn("_pid", F.spark_partition_id())
-                         .mapInPandas(running_count, T.StructType(fields)), "quantile-counts")
-    sums = sorted((int(r["_pid"]), int(r["s"])) for r in tagged.groupBy("_pid").agg(F.max("_cum").alias("s"))
-                  .collect())
-    if not sums:
-        return {}
-    offsets, total = [], 0
-    for pid, s in sums:
-        offsets += [F.lit(pid), F.lit(total)]
-        total += s
-    end = F.element_at(F.create_map(*offsets), F.col("_pid")) + F.col("_cum")
-    spans = tagged.withColumn("_end", end).withColumn("_start", F.col("_end") - F.col("_w") + 1)
-    heads = spans.groupBy(*groups).agg(F.min("_start").alias("_first"), F.sum("_w").alias("_n")).collect()
-    wanted, positions = {}, set()
-    for r in heads:
-        key = tuple(r[g] for g in groups)
-        first, cnt = int(r["_first"]), int(r["_n"])
+    named = [F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)]
+    values = df.select(*named, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    kinds = [values.schema[f"_g{i}"].dataType.simpleString() for i in range(len(groups))]
+    extent = [F.min("_v").alias("low"), F.max("_v").alias("high"), F.count("_v").alias("n")]
+    ranges = extents or {tuple(r[:-3]): tuple(r[-3:]) for r in values.groupBy(*values.columns[:-1]).agg(*extent).collect()}
+    ranges = {g: r for g, r in ranges.items() if r[2]}
+    # (group, position) -> the range that holds it and the number of values below that range
+    wanted = {}
+    for g, (low, high, n) in ranges.items():
         for q in qs:
-            h = (cnt - 1) * q
-            lo, hi = math.floor(h), math.ceil(h)
-            wanted[(key, q)] = (first + lo, first + hi, h - lo)
-            positions.update((first + lo, first + hi))
-    hit = F.lit(False)
-    for p in sorted(positions):
-        hit = hit | ((F.col("_start") <= p) & (F.col("_end") >= p))
-    spans_hit = [(int(r["_start"]), int(r["_end"]), float(r["_v"]))
-                 for r in spans.where(hit).select("_start", "_end", "_v").collect()]
-
-    def at(p):
-        return next(v for a, b, v in spans_hit if a <= p <= b)
-
+            h = (n - 1) * q
+            wanted.update({(g, p): (low, high, 0) for p in (math.floor(h), math.ceil(h))})
+    while open_ranges := sorted({(g, low, high) for (g, _), (low, high, _) in wanted.items() if low < high}, key=str):
+        table = df.sparkSession.createDataFrame([(i, *g, low, high) for i, (g, low, high) in enumerate(open_ranges)], ", ".join(
+            ["_i int", *[f"_k{i} {kind}" for i, kind in enumerate(kinds)], "_low double", "_high double"]))
+        same = [F.col(f"_g{i}").eqNullSafe(F.col(f"_k{i}")) for i in range(len(groups))]
+        # a few ranges per group; those of one group do not overlap
+        inside = values.join(F.broadcast(table), functools.reduce(Column.__and__, same, F.col("_v").between(F.col("_low"), F.col("_high"))))
+        half = lambda c: F.greatest(F.lit(-_LARGEST), F.least(F.lit(_LARGEST), F.col(c))) / 2  # differences stay finite
+        share = F.coalesce(F.try_divide(half("_v") - half("_low"), half("_high") - half("_low")), F.lit(0.0))
+        place = F.when(F.col("_v") == F.col("_high"), F.lit(_BINS - 1)).otherwise(F.least(F.lit(_BINS - 1), F.floor(share * _BINS).cast("int")))
+        bins = inside.groupBy("_i", place.alias("_bin")).agg(*extent).collect()
+        found: dict = {}
+        for r in sorted(bins, key=lambda r: (r["_i"], r["_bin"])):
+            found.setdefault(open_ranges[r["_i"]], []).append((r["low"], r["high"], r["n"]))
+        for (g, p), (low, high, below) in wanted.items():
+            for a, b, n in found.get((g, low, high), ()):
+                if p < below + n:
+                    wanted[g, p] = (a, b, below)
+                    break
+                below += n
     out = {}
-    for r in heads:
-        key = tuple(r[g] for g in groups)
-        vals = []
+    for g, (_, _, n) in ranges.items():
+        out[g] = []
         for q in qs:
-            lo, hi, frac = wanted[(key, q)]
-            a, b = at(lo), at(hi)
-            vals.append(a + frac * (b - a))
-        out[key] = vals
+            h = (n - 1) * q
+            a, b = (wanted[g, p][0] for p in (math.floor(h), math.ceil(h)))
+            out[g].append(a if a == b else a + (h - math.floor(h)) * (b - a))
     return out
 
 

@@ -87,7 +87,7 @@ def test_grouped_quantiles_with_a_hot_value_match_numpy(spark):
     rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("hot", None), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    found = [grouped_quantiles(df, ("g",), "v", qs, partitions=n) for n in (1, 5)]
+    found = [grouped_quantiles(df.repartition(n), ("g",), "v", qs) for n in (1, 5)]
     assert found[0] == found[1]
     assert set(found[0]) == {("hot",), ("wide",), ("single",)}
     for g, vs in groups.items():
@@ -163,19 +163,16 @@ def test_rollout_first_step_and_rebuild(spark):
     assert rec[days[-1]]["revenue"] == pytest.approx(max(0.0, want), rel=1e-9)
 
 
-def test_tree_export_matches_mllib(spark):
+def test_exported_forest_matches_mllib(spark):
     rng = np.random.default_rng(6)
     X = rng.normal(size=(300, 3))
     y = np.where(X[:, 0] > 0, 10.0, -5.0) + X[:, 1]
     df = _frame(spark, X, y, ["a", "b", "c"])
-    m = MO.fit_model(df, ["a", "b", "c"], "y", "boosted", params={"maxIter": 5, "featureSubsetStrategy": "all",
-                                                                  "subsamplingRate": 1.0})
-    MO.export_trees(m)
-    spark_pred = np.array([r["forecast"] for r in m.predict(df).orderBy("a", "b", "c").collect()])
-    pdf = df.orderBy("a", "b", "c").toPandas()
-    local = MO.predict_exported(m.export(), pdf[["a", "b", "c"]].to_numpy())
-    assert np.allclose(spark_pred, local, rtol=1e-12, atol=1e-9)
-    assert m.spark_model.featureImportances.toArray()[0] > 0.5
+    m = MO.fit_model(df, ["a", "b", "c"], "y", "forest", params={"numTrees": 7})
+    pdf = m.predict(df).toPandas()
+    local = MO.predict_exported(MO.exported({"y": m})["y"], pdf[["a", "b", "c"]].to_numpy())
+    assert np.allclose(pdf["forecast"], local, rtol=1e-12, atol=1e-9)
+    assert m.importances()[0] > 0.5
 
 
 def test_filter_rows_and_pivot(spark):
@@ -188,3 +185,12 @@ def test_filter_rows_and_pivot(spark):
     assert sorted((r["k"], r["value"]) for r in got) == [("a", 10.0), ("b", 5.0)]
     wide = {r["k"]: r for r in pivot_matrix(df, "k", "c", "v", [1, 2, 3], ["c1", "c2", "c3"]).collect()}
     assert wide["a"]["c1"] == 10.0 and wide["a"]["c2"] is None and wide["c"]["c3"] == 7.0 and wide["b"]["c3"] is None
+
+
+def test_quantiles_of_extreme_values_match_numpy(spark):
+    """Values over the whole range of doubles, infinities and near-equal neighbours."""
+    near = np.nextafter(1.0, 2.0)
+    cases = {"wide": [-1.7e308, -1.0, 0.0, 5e-324, 1.0, near, 1.7e308], "inf": [-np.inf, 1.0, 2.0, 3.0, np.inf], "near": [1.0, near] * 9}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in cases.items() for v in [*vs, np.nan]], "g string, v double")
+    got = grouped_quantiles(df, ("g",), "v", [0.0, 0.5, 1.0])
+    assert {g[0]: v for g, v in got.items()} == {g: [min(vs), float(np.quantile(vs, 0.5)), max(vs)] for g, vs in cases.items()}
