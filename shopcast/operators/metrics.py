@@ -456,8 +456,11 @@ FROM s LEFT JOIN li ON s.size = li.size LEFT JOIN re ON s.size = re.size
 
 
 def return_rate_by_group(items, returns, products) -> DataFrame:
-    """Lines, return records, quantity, refunds and return rate by category, segment and size."""
-    per_product = _product_lines_and_returns(items, returns)
+    """Lines, return records, quantity, refunds and return rate by category, segment and size.
+
+    Returns of products that were never sold are left out.
+    """
+    per_product = _product_lines_and_returns(items, returns).where("lines is not null")
     p = products.select("product_id", normalize_label("category").alias("category"),
                         normalize_label("segment").alias("segment"), normalize_label("size").alias("size"))
     df = (per_product.join(p, "product_id", "inner").groupBy("category", "segment", "size")
@@ -477,7 +480,8 @@ li AS (SELECT p.category, p.segment, p.size, count(*) AS lines
        FROM order_items i JOIN p ON i.product_id = p.product_id GROUP BY 1, 2, 3),
 re AS (SELECT p.category, p.segment, p.size, count(*) AS returns, sum(return_quantity) AS qty,
               sum(refund_amount) AS refund
-       FROM returns r JOIN p ON r.product_id = p.product_id GROUP BY 1, 2, 3)
+       FROM returns r JOIN p ON r.product_id = p.product_id
+       WHERE r.product_id IN (SELECT product_id FROM order_items) GROUP BY 1, 2, 3)
 SELECT li.category, li.segment, li.size, CAST(li.lines AS BIGINT) AS lines,
        CAST(coalesce(re.returns, 0) AS BIGINT) AS returns, CAST(coalesce(re.qty, 0) AS BIGINT) AS return_qty,
        coalesce(CAST(re.refund AS DOUBLE), 0.0) AS refund,

@@ -2,8 +2,8 @@
 
 Training sets are day-grain (one row per series and day), so they are small
 even when the raw tables are not.  Least squares and ridge are solved from
-sufficient statistics: Spark aggregates means and centred cross-products in
-two passes and only the p x p system reaches the driver.  Forests are MLlib
+sufficient statistics: every partition adds up its cross-products, and only
+p x p systems are solved, those of many series on the executors.  Forests are MLlib
 estimators, boosted trees come from ``boosting``.  A fitted model also exports
 its parameters (tree nodes or coefficients) so a roll-out task can evaluate it
 without Spark.
@@ -15,6 +15,7 @@ import dataclasses
 import json
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -79,12 +80,8 @@ def _solve(sxx: np.ndarray, sxy: np.ndarray, ridge: float) -> np.ndarray:
     return np.linalg.lstsq(sxx, sxy, rcond=None)[0]
 
 
-def gram_statistics(df: DataFrame, features, label: str, groups=()) -> dict:
-    """Per group: row count, sums, and cross-product sums of the features and the label.
-
-    Each partition reduces its rows to one p x p partial with NumPy; only
-    those partials (one per partition and group) reach the driver.
-    """
+def _gram_partials(df: DataFrame, features, label: str, groups=()) -> DataFrame:
+    """Per partition and group (``key``, as text): row count, sums, and cross-product sums of the features and the label."""
     feats = list(features)
     p = len(feats)
     data = df.select(*[F.col(g).cast("string").alias(f"_g{i}") for i, g in enumerate(groups)],
@@ -94,8 +91,6 @@ def gram_statistics(df: DataFrame, features, label: str, groups=()) -> dict:
     xcols = [f"x{i}" for i in range(p)]
 
     def partials(batches):
-        import pandas as pd
-
         acc = {}
         for pdf in batches:
             for key, part in (pdf.groupby(gcols, dropna=False) if gcols else [((), pdf)]):
@@ -111,43 +106,45 @@ def gram_statistics(df: DataFrame, features, label: str, groups=()) -> dict:
         yield pd.DataFrame(rows, columns=["key", "n", "sx", "sy", "sxx", "sxy", "syy"])
 
     schema = "key array<string>, n long, sx array<double>, sy double, sxx array<double>, sxy array<double>, syy double"
-    out: dict = {}
-    for r in data.mapInPandas(partials, schema).collect():
-        key = tuple(r["key"])
-        cur = out.get(key)
-        sx = np.array(r["sx"]) if r["sx"] else np.zeros(p)
-        sxx = np.array(r["sxx"]).reshape(p, p) if r["sxx"] else np.zeros((p, p))
-        sxy = np.array(r["sxy"]) if r["sxy"] else np.zeros(p)
-        if cur is None:
-            out[key] = [r["n"], sx, r["sy"], sxx, sxy, r["syy"]]
-        else:
-            cur[0] += r["n"]
-            cur[1] = cur[1] + sx
-            cur[2] += r["sy"]
-            cur[3] = cur[3] + sxx
-            cur[4] = cur[4] + sxy
-            cur[5] += r["syy"]
-    return out
-
-
-def fit_least_squares(df: DataFrame, features, label: str, ridge: float = 0.0, groups=()) -> dict:
-    """Coefficients minimising sum (y - c - x.b)^2 + ridge |b|^2 with an unpenalised intercept.
-
-    Returns {group tuple (as text): (intercept, coefficients)}.  The system is
-    centred on the group means; with ridge = 0 and a singular system the
-    minimum-norm solution is taken.
+    return data.mapInPandas(partials, schema)
+
+
+def _solve_sums(rows: pd.DataFrame, p: int, ridge: float) -> tuple[float, np.ndarray] | None:
+    """Intercept and coefficients from added partial sums; None without rows."""
+    rows = rows[rows["n"] > 0]
+    if rows.empty:
+        return None
+    total = lambda c: np.sum(np.stack([np.asarray(v, float) for v in rows[c]]), axis=0)
+    n, sx, sy, sxx, sxy = rows["n"].sum(), total("sx"), rows["sy"].sum(), total("sxx").reshape(p, p), total("sxy")
+    xm, ym = sx / n, sy / n
+    b = _solve(sxx - n * np.outer(xm, xm), sxy - n * xm * ym, ridge)
+    return float(ym - xm @ b), b
+
+
+def fit_least_squares(df: DataFrame, features, label: str, ridge: float = 0.0) -> tuple[float, np.ndarray]:
+    """(intercept, coefficients) minimising sum (y - c - x.b)^2 + ridge |b|^2 with an unpenalised intercept.
+
+    The system is centred on the means; with ridge = 0 and a singular system the
+    minimum-norm solution is taken.  One p x p partial per partition reaches
+    the driver.
     """
-    stats = gram_statistics(df, features, label, groups)
-    out = {}
-    for key, (n, sx, sy, sxx, sxy, _syy) in stats.items():
-        if n == 0:
-            continue
-        xm, ym = sx / n, sy / n
-        cxx = sxx - n * np.outer(xm, xm)
-        cxy = sxy - n * xm * ym
-        b = _solve(cxx, cxy, ridge)
-        out[key] = (float(ym - xm @ b), b)
-    return out
+    return _solve_sums(_gram_partials(df, features, label).toPandas(), len(features), ridge)
+
+
+def fit_series_least_squares(df: DataFrame, features, label: str, groups, ridge: float = 0.0) -> DataFrame:
+    """The same for every series: its ``key`` (the groups' values as an array of text), ``intercept`` and ``coef``.
+
+    Partial sums are added and solved per series on the executors.
+    """
+    p = len(features)
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        found = _solve_sums(rows, p, ridge)
+        solved = [] if found is None else [{"key": rows["key"].iloc[0], "intercept": found[0], "coef": found[1].tolist()}]
+        return pd.DataFrame(solved, columns=["key", "intercept", "coef"])
+
+    return _gram_partials(df, features, label, groups).groupBy("key").applyInPandas(
+        solve, "key array<string>, intercept double, coef array<double>")
 
 
 def linear_prediction(features, intercept: float, coef) -> F.Column:
@@ -259,7 +256,7 @@ def fit_model(train: DataFrame, features, target: str, family: str, stage: str =
         scales = {c: float(sc[c][1]) for c in features}
         scaled = imputed.withColumns({c: (F.col(c) - F.lit(means[c])) / F.lit(scales[c]) for c in features})
         ridge = (params or {}).get("alpha", RIDGE_ALPHA) if family == "ridge" else 0.0
-        (intercept, coef), = fit_least_squares(scaled, features, target, ridge).values()
+        intercept, coef = fit_least_squares(scaled, features, target, ridge)
         n = train.count()
         return FittedModel(family, target, features, medians, n, seed, means, scales, intercept, coef,
                            params={"alpha": ridge})

@@ -13,7 +13,7 @@ from shopcast.sources.tables import SHOP_TABLES
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SHOP_TABLES:
+    for name in (*SHOP_TABLES, "sales_export"):
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

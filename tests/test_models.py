@@ -27,7 +27,7 @@ def test_least_squares_equals_numpy(spark):
     X = rng.normal(size=(200, 4))
     y = 3 + X @ np.array([1.0, -2.0, 0.5, 0.0]) + rng.normal(scale=0.1, size=200)
     df = _frame(spark, X, y, ["a", "b", "c", "d"])
-    (c, b), = MO.fit_least_squares(df, ["a", "b", "c", "d"], "y").values()
+    c, b = MO.fit_least_squares(df, ["a", "b", "c", "d"], "y")
     A = np.column_stack([np.ones(200), X])
     want = np.linalg.lstsq(A, y, rcond=None)[0]
     assert c == pytest.approx(want[0], rel=1e-9)
@@ -39,7 +39,7 @@ def test_least_squares_singular_takes_minimum_norm(spark):
     x = rng.normal(size=100)
     X = np.column_stack([x, x, np.zeros(100)])
     y = 2 * x + 1
-    (c, b), = MO.fit_least_squares(_frame(spark, X, y, ["a", "b", "z"]), ["a", "b", "z"], "y").values()
+    c, b = MO.fit_least_squares(_frame(spark, X, y, ["a", "b", "z"]), ["a", "b", "z"], "y")
     assert b == pytest.approx([1.0, 1.0, 0.0], abs=1e-9)
     assert c == pytest.approx(1.0, abs=1e-9)
 
@@ -48,7 +48,7 @@ def test_ridge_equals_closed_form(spark):
     rng = np.random.default_rng(3)
     X = rng.normal(size=(150, 3))
     y = X @ np.array([2.0, 0.0, -1.0]) + 5
-    (c, b), = MO.fit_least_squares(_frame(spark, X, y, ["a", "b", "c"]), ["a", "b", "c"], "y", ridge=10.0).values()
+    c, b = MO.fit_least_squares(_frame(spark, X, y, ["a", "b", "c"]), ["a", "b", "c"], "y", ridge=10.0)
     Xc, yc = X - X.mean(0), y - y.mean()
     want = np.linalg.solve(Xc.T @ Xc + 10 * np.eye(3), Xc.T @ yc)
     assert np.allclose(b, want, rtol=1e-9)
@@ -194,3 +194,14 @@ def test_quantiles_of_extreme_values_match_numpy(spark):
     df = spark.createDataFrame([(g, float(v)) for g, vs in cases.items() for v in [*vs, np.nan]], "g string, v double")
     got = grouped_quantiles(df, ("g",), "v", [0.0, 0.5, 1.0])
     assert {g[0]: v for g, v in got.items()} == {g: [min(vs), float(np.quantile(vs, 0.5)), max(vs)] for g, vs in cases.items()}
+
+
+def test_ten_thousand_series_are_solved_on_the_executors(spark):
+    """Each made-up series is a line of its own; one lies in several partitions, one has a null key."""
+    df = spark.range(60_000).selectExpr("nullif(id % 10000, 7) AS s", "double(id div 10000) AS x").selectExpr(
+        "s", "x", "coalesce(s, 0) + 2 * x * (coalesce(s, 0) % 3) AS y").repartition(5)
+    rows = MO.fit_series_least_squares(df, ["x"], "y", ("s",)).collect()
+    assert len(rows) == 10_000
+    for r in rows:
+        s = int(r["key"][0] or 0)
+        assert r["intercept"] == pytest.approx(s, abs=1e-6) and r["coef"] == pytest.approx([2 * (s % 3)], abs=1e-6)

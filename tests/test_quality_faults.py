@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 
 from shopcast.functions.rounding import clip_round
-from shopcast.operators import quality
+from shopcast.operators import metrics, quality
 from shopcast.session import scratch_path
 from shopcast.sources.sinks import report_sink
 from shopcast.sources.tables import SCHEMAS, csv_scan
@@ -58,3 +58,23 @@ def test_csv_and_parquet_hold_the_same_labels(spark):
     df.coalesce(1).write.option("header", True).option("escape", '"').csv(path)
     back = csv_scan(spark, path, df.schema).orderBy("product_id").collect()
     assert [tuple(r) for r in back] == [*rows[:2], (3, None), (4, None)]
+
+
+def test_wrong_and_missing_days_of_an_export_are_reported(spark):
+    """A day split into two rows matches; a cent too much, a day too few and a day too many are reported."""
+    day = lambda d: dt.date(2022, 1, d)
+    export = [(day(1), "4.00", "1.00"), (day(1), "6.00", "1.00"), (day(2), "10.01", "2.00"), (day(9), "1.00", "1.00")]
+    lines = [(day(d), "10.00", c) for d, c in ((1, "2.00"), (2, "2.00"), (3, None))]
+    got = quality.export_reconciliation(
+        spark.createDataFrame(export, "sale_date date, revenue string, cogs string").selectExpr("sale_date", "cast(revenue AS decimal(18,2)) AS revenue", "cast(cogs AS decimal(18,2)) AS cogs"),
+        spark.createDataFrame(lines, "order_date date, gross string, cost string").selectExpr("order_date", "cast(gross AS decimal(18,2)) AS gross", "cast(cost AS decimal(18,2)) AS cost"))
+    assert {r["date"].day: (r["status"], r["revenue_gap"], r["line_cogs"]) for r in got.collect()} == {
+        1: ("match", 0.0, 2.0), 2: ("differs", 0.01, 2.0), 3: ("missing_in_export", None, 0.0), 9: ("missing_in_lines", None, None)}
+
+
+def test_returns_of_products_never_sold_are_ignored(spark):
+    """Both made-up products belong to one group, but only the first was ever sold."""
+    products = spark.createDataFrame([(1, "A", "x", "S"), (2, "a ", "x", "s")], "product_id long, category string, segment string, size string")
+    returns = spark.createDataFrame([(1, 1, 5.0), (2, 3, 7.0)], "product_id long, return_quantity int, refund_amount double")
+    row, = metrics.return_rate_by_group(spark.createDataFrame([(1,), (1,)], "product_id long"), returns, products).collect()
+    assert tuple(row) == ("a", "x", "s", 2, 1, 1, 5.0, 0.5)
