@@ -464,6 +464,8 @@ def forecast_selection_job(spark: SparkSession, root: str, output: str | None =
     columns = ("target", "model", "n", "mae", "rmse", "r2")
     simple = E.leaderboard(E.forecast_metrics(baseline_predictions(spark, root))).where("carried")
     scores = simple.withColumn("model", F.lit("baseline")).select(*columns)
+    _advance_rows(spark, root)  # written once, before the families are fitted side by side
+    run_concurrently({f: (lambda f=f: _fit_all(spark, root, f, FE.ADVANCE_FEATURES, cutoff)) for f in families})
     for family in families:
         rolled = _recursive_validation(spark, root, family, cutoff).unpivot(["date"], list(TS.TARGETS), "target", "forecast")
         scores = scores.unionByName(E.forecast_metrics(

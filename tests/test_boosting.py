@@ -153,19 +153,16 @@ def test_explanations_find_the_planted_feature(spark):
         assert all((rises[f] != 0) == (f in split_on) for f in rises)
 
 
-def test_shuffling_one_feature_equals_scoring_all_trees(spark):
-    """The rises equal those of predictions for rows with the shuffled value put in."""
+def test_trees_of_a_feature_hold_all_that_depends_on_it(spark):
+    """Re-scoring only the trees that split on a changed feature gives the whole model's prediction."""
     pdf, names = _table(300)
-    df = spark.createDataFrame(pdf.assign(date=range(len(pdf))))
-    m = MO.fit_model(df, names, "y", "boosted", params={"rounds": 10, "rate": 0.3})
-    got = {r["feature"]: r["permutation_importance_mean"] for r in X.permutation_importance(m, df, repeats=1, seed=5).collect()}
-    order = [r["date"] for r in df.select("date").orderBy(F.col("date")).withColumn("r", F.rand(5)).orderBy("r", "date").collect()]
-    error = lambda x: np.sqrt(np.mean((pdf["y"] - m.trees.predict(x)) ** 2))
+    trees = MO.fit_model(spark.createDataFrame(pdf), names, "y", "boosted", params={"rounds": 10, "rate": 0.3}).trees
     plain = pdf[names].to_numpy()
-    for j, f in enumerate(names):
+    for j, roots in enumerate(trees.trees_of(len(names))):
         moved = plain.copy()
-        moved[:, j] = plain[order, j]
-        assert got[f] == pytest.approx(error(moved) - error(plain), rel=0.5, abs=0.3)
+        moved[:, j] = plain[::-1, j]
+        change = (trees.contributions(moved, roots) - trees.contributions(plain, roots)).sum(axis=1)
+        assert np.allclose(trees.predict(plain) + change, trees.predict(moved))
 
 
 def test_saved_trees_predict_the_same(spark, planted, boosted, tmp_path):
