@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.llm.words import letter_words, numbered_words
+from shopcast.llm.words import WordNumbers, letter_words, numbered_words
 from shopcast.session import materialize
 
 #: Longest character sequence counted.
 ORDER = 4
-#: Sequences are hashed to so many bits, which bounds a model at ORDER * 2 ** HASH_BITS entries per language.
-HASH_BITS = 20
+#: Distinct words that a task holds before it hands on their counts or forgets their costs.
+WORDS_HELD = 200_000
+#: Distinct words whose characters are hashed at once, and bytes of text whose words are summed at once.
+WORDS_AT_ONCE, TEXT_AT_ONCE = 50_000, 4_000_000
 #: Absolute discount of the smoothing.
 DISCOUNT = 0.75
 #: A text is rejected if its cross-entropy is above SLACK times what this share of known texts stay below.
@@ -52,8 +56,9 @@ def _sequences(words: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarr
 
 
 def _slot(raw: np.ndarray) -> np.ndarray:
+    """62-bit hashes."""
     mixed = (raw ^ (raw >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> np.uint64(64 - HASH_BITS)).astype("int64")
+    return (mixed >> np.uint64(2)).astype("int64")
 
 
 def _context(hashes: list[np.ndarray], n: int) -> np.ndarray:
@@ -67,26 +72,32 @@ def count_sequences(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
     ``tail`` is the sequence without its first character; ``opens`` tells that it begins a word.
     """
 
+    def sequences(lang: str, counts: Counter) -> Iterator[pa.RecordBatch]:
+        words = iter(counts)
+        while some := list(islice(words, WORDS_AT_ONCE)):
+            hashes, place, word = _sequences(some)
+            weight = np.fromiter(map(counts.__getitem__, some), "int64", len(some))[word]
+            for n in range(1, ORDER + 1):
+                own = place >= max(1, n - 1)
+                gram, context, tail = _slot(hashes[n])[own], _context(hashes, n)[own], _slot(hashes[n - 1])[own]
+                key = gram * 2 + (place[own] == n - 1)
+                _, first, which = np.unique(key, return_index=True, return_inverse=True)
+                rows = np.bincount(which, weights=weight[own]).astype("int64")
+                k = len(first)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * k, pa.string()), pa.array([n] * k, pa.int32()), *(pa.array(x[first]) for x in (gram, context, tail)), pa.array((key[first] & 1).astype(bool)), pa.array(rows)],
+                    names=["lang", "n", "gram", "context", "tail", "opens", "rows"],
+                )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = defaultdict(Counter)
         for b in batches:
-            langs = np.array(b["lang"].to_pylist(), object)
-            for lang in sorted(set(langs)):
-                numbers, codes, _ = numbered_words(b["text"].filter(pa.array(langs == lang)).to_pylist(), letter_words)
-                if not numbers:
-                    continue
-                hashes, place, word = _sequences(list(numbers))
-                weight = np.bincount(codes, minlength=len(numbers))[word]
-                for n in range(1, ORDER + 1):
-                    own = (place >= max(1, n - 1))
-                    gram, context, tail = _slot(hashes[n])[own], _context(hashes, n)[own], _slot(hashes[n - 1])[own]
-                    key = gram * 2 + (place[own] == n - 1)
-                    _, first, which = np.unique(key, return_index=True, return_inverse=True)
-                    rows = np.bincount(which, weights=weight[own]).astype("int64")
-                    k = len(first)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * k), pa.array([n] * k, pa.int32()), *(pa.array(x[first]) for x in (gram, context, tail)), pa.array((key[first] & 1).astype(bool)), pa.array(rows)],
-                        names=["lang", "n", "gram", "context", "tail", "opens", "rows"],
-                    )
+            for lang, text in zip(b["lang"].to_pylist(), b["text"]):
+                held[lang].update(letter_words(text.as_py()))
+                if len(held[lang]) >= WORDS_HELD // len(held):
+                    yield from sequences(lang, held.pop(lang))
+        for lang, counts in held.items():
+            yield from sequences(lang, counts)
 
     found = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     parts = found.mapInArrow(run, "lang string, n int, gram long, context long, tail long, opens boolean, rows long")
@@ -100,6 +111,11 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     occurrence; shorter ones by the different characters before them.  A tenth
     of the texts (by hash) is left out of the counts and sets each language's
     limit for rejection.
+
+    The models hold one entry for each different sequence of up to ``ORDER``
+    letters, so they grow with the languages' scripts, not with the number of
+    texts.  Rows without a text or a language are ignored, repeated rows count
+    again, and a table without any known row gives models of no language.
     """
     part = F.pmod(F.xxhash64(text_col), F.lit(10))
     counted = materialize(count_sequences(docs.where(part != 0), text_col, lang_col), "language-counts")
@@ -109,7 +125,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     contexts = sized.groupBy("lang", "n", "context").agg(F.sum("uses").alias("all"), F.count("*").alias("kinds"))
     grams = sized.join(contexts, ["lang", "n", "context"]).select("lang", "n", "gram", ((F.col("uses") - DISCOUNT) / F.col("all")).cast("float").alias("p"))
     weights = contexts.select("lang", "n", "context", (DISCOUNT * F.col("kinds") / F.col("all")).cast("float").alias("weight"))
-    grams, weights = grams.toArrow().to_pandas(), weights.toArrow().to_pandas()  # bounded by the hash space
+    grams, weights = grams.toArrow().to_pandas(), weights.toArrow().to_pandas()  # a row for each different sequence and language
     languages = sorted(set(grams["lang"]))
 
     def arrays(table, key: str, value: str, missing: float) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -117,7 +133,8 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
         for n in range(1, ORDER + 1):
             own = table[table["n"] == n]
             keys, row = np.unique(own[key].to_numpy("int64"), return_inverse=True)
-            values = np.full((len(keys) + 1, len(languages)), missing, "float32")  # the last row is for unknown hashes
+            keys = np.append(keys, -1)  # the last row is for unknown hashes
+            values = np.full((len(keys), len(languages)), missing, "float32")
             values[row, np.searchsorted(languages, own["lang"].to_numpy(str))] = own[value].to_numpy("float32")
             out.append((keys, values))
         return out
@@ -133,8 +150,8 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
 
 def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
     known, values = table
-    at = np.searchsorted(known, keys).clip(max=len(known) - 1)
-    return values[np.where(known[at] == keys, at, len(known))]
+    at = np.searchsorted(known[:-1], keys)
+    return values[np.where(known[at] == keys, at, -1)]
 
 
 def _word_costs(words: list[str], models: LanguageModels) -> np.ndarray:
@@ -148,6 +165,31 @@ def _word_costs(words: list[str], models: LanguageModels) -> np.ndarray:
     return np.add.reduceat(bits, np.flatnonzero(place == 0), axis=0)
 
 
+class WordCosts:
+    """Costs of texts under every model; each distinct word is scored once while it is remembered."""
+
+    def __init__(self, models: LanguageModels):
+        self.models = models
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers = WordNumbers()
+        self.costs = np.zeros((len(self.models.languages) + 1, 0))  # bits by model, then letters, of each word by its number
+
+    def sums(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Which texts have letters, and for those the bits that each model needs and, last, the letters."""
+        if len(self.numbers) > WORDS_HELD:
+            self.forget()
+        _, codes, offsets = numbered_words(texts, letter_words, self.numbers)
+        new = islice(self.numbers, self.costs.shape[1], None)
+        while words := list(islice(new, WORDS_AT_ONCE)):
+            letters = np.fromiter(map(len, words), "int64", len(words)) + 1
+            self.costs = np.column_stack([self.costs, np.vstack([_word_costs(words, self.models).T, letters])])
+        some = np.diff(offsets) > 0
+        starts = offsets[:-1][some]
+        return some, np.column_stack([np.add.reduceat(cost[codes], starts) for cost in self.costs]) if len(starts) else np.zeros((0, len(self.costs)))
+
+
 def identify(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
     """``docs`` with lang_pred, score, cross_entropy (bits a letter) and known.
 
@@ -155,35 +197,45 @@ def identify(docs: DataFrame, models: LanguageModels, text_col: str = "text") ->
     is its probability next to the others, for at most 50 letters of evidence.
     ``known`` is false if the text is unlike every language: its cross-entropy is
     above the calibrated limit.  A text without letters, or null, is ``und`` with
-    score 0 and not known.  Columns of the four names are replaced.
+    score 0 and not known, and so is every text if the models know no language.
+    Repeated rows all stay, and an empty table gives no rows.  Columns of the
+    four names are replaced.
     """
-    spark = docs.sparkSession
-    held = spark.sparkContext.broadcast(models)
+    held = docs.sparkSession.sparkContext.broadcast(models)
 
-    @F.arrow_udf("struct<lang_pred: string, score: double, cross_entropy: double, known: boolean>")
-    def guess(texts: pa.Array) -> pa.Array:
-        own = held.value
-        numbers, codes, offsets = numbered_words(texts.to_pylist(), letter_words)
-        some = np.diff(offsets) > 0
-        n = len(texts)
-        best, score, bits, known = np.zeros(n, "int64"), np.zeros(n), np.full(n, np.nan), np.zeros(n, bool)
-        if some.any() and own.languages:
-            words = list(numbers)
-            costs = np.column_stack([_word_costs(words, own), np.fromiter(map(len, words), "int64", len(words)) + 1])
-            sums = np.add.reduceat(costs[codes], offsets[:-1][some], axis=0)
+    def guess(texts: list[str | None], costs: WordCosts) -> pa.Array:
+        own, n = costs.models, len(texts)
+        best, score, bits, known = np.full(n, len(own.languages)), np.zeros(n), np.full(n, np.nan), np.zeros(n, bool)
+        if own.languages:
+            some, sums = costs.sums(texts)
             each = sums[:, :-1] / sums[:, -1:]
             best[some] = each.argmin(axis=1)
             bits[some] = each.min(axis=1)
             score[some] = 1 / np.exp2((bits[some][:, None] - each) * np.minimum(sums[:, -1:], 50)).sum(axis=1)
             known[some] = bits[some] <= own.limits[best[some]]
         names = np.array([*own.languages, UNDETERMINED], object)
-        picked = names[np.where(some & bool(own.languages), best, len(own.languages))]
-        columns = [pa.array(picked, pa.string()), pa.array(score), pa.array(bits, from_pandas=True), pa.array(known)]
+        columns = [pa.array(names[best], pa.string()), pa.array(score), pa.array(bits, from_pandas=True), pa.array(known)]
         return pa.StructArray.from_arrays(columns, names=["lang_pred", "score", "cross_entropy", "known"])
 
-    return docs.drop("lang_pred", "score", "cross_entropy", "known").withColumn("_guess", guess(text_col)).select("*", "_guess.*").drop("_guess")
+    @F.arrow_udf("struct<lang_pred: string, score: double, cross_entropy: double, known: boolean>")
+    def guesses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        costs = WordCosts(held.value)
+        for texts in batches:
+            step = max(1, len(texts) * TEXT_AT_ONCE // max(1, texts.nbytes))
+            parts = [guess(texts[at : at + step].to_pylist(), costs) for at in range(0, max(1, len(texts)), step)]
+            yield pa.concat_arrays(parts)
+
+    return docs.drop("lang_pred", "score", "cross_entropy", "known").withColumn("_guess", guesses(text_col)).select("*", "_guess.*").drop("_guess")
 
 
 def keep_known(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The documents in one of the languages that the table itself labels, with their own columns."""
-    return identify(docs, train(docs, text_col, lang_col), text_col).where("known").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents in one of the languages that the table itself labels, with their own columns.
+
+    Null texts and those without letters go.  A table that labels no text has
+    nothing to tell languages by, and stays whole.
+    """
+    models = train(docs, text_col, lang_col)
+    if not models.languages:
+        return docs
+    found = identify(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(text_col).alias("text")), models)
+    return found.where("known").select("doc.*")

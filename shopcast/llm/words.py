@@ -7,8 +7,10 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 
-#: Runs of letters, in lower case.
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Signs that stand for numbers but are neither letters nor decimal digits, such as fractions; all lie in the first two planes.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not (c.isalpha() or c.isdecimal()))
+#: Runs of letters.
+LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 
 
 def letter_words(text: str) -> list[str]:

@@ -1,6 +1,10 @@
+import math
 import random
+from collections import Counter
 
-from shopcast.llm.language_id import identify, keep_known, train
+from pyspark.sql import functions as F
+
+from shopcast.llm.language_id import DISCOUNT, ORDER, identify, keep_known, train
 
 #: Made-up languages: each builds its words from syllables of its own.
 SYLLABLES = {"aa": "ka ro mi tel sun bar", "bb": "schu ing ver lö ter kei", "cc": "eau ré que lle oi tre"}
@@ -36,3 +40,54 @@ def test_filter_keeps_columns(spark):
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert [r.lang_pred for r in identify(none, train(none)).collect()] == ["und"]
+    assert keep_known(none).collect() == none.collect()
+
+
+def test_number_signs_are_not_letters(spark):
+    models = train(spark.createDataFrame(_rows(random.Random(4), 100), "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([(1, "½ ² Ⅷ ① 12"), (2, "½ka")], "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in identify(docs, models).collect()}
+    assert got == {1: "und", 2: "aa"}
+
+
+def test_words_of_one_letter_and_a_very_long_text(spark):
+    rng = random.Random(5)
+    short = train(spark.createDataFrame([(i, "a b c", "aa") for i in range(30)], "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([(1, "longer words"), (2, _text(rng, "bb", 400_000))], "doc_id long, text string")
+    assert {r.lang_pred for r in identify(docs, short).collect()} == {"aa"}
+    models = train(spark.createDataFrame(_rows(rng, 200), "doc_id long, text string, lang string"))
+    assert [r.lang_pred for r in identify(docs.where("doc_id = 2"), models).collect()] == ["bb"]
+
+
+def _kneser_ney(words, word):
+    """Bits of a word and the space after it, straight from the definition of the interpolated model."""
+    used = [f" {w} " for w in words]
+    grams = {n: Counter(w[i - n + 1 : i + 1] for w in used for i in range(max(1, n - 1), len(w))) for n in range(1, ORDER + 1)}
+
+    def uses(gram):
+        if len(gram) == ORDER or gram in {w[: len(gram)] for w in used if len(gram) > 1}:
+            return grams[len(gram)][gram]
+        return len({g[0] for g in grams[len(gram) + 1] if g[1:] == gram}) or 1
+
+    def chance(gram):
+        lower = chance(gram[1:]) if len(gram) > 1 else 1e-4
+        after = [uses(g) for g in grams[len(gram)] if g[:-1] == gram[:-1]]
+        if not after:
+            return lower
+        own = uses(gram) - DISCOUNT if gram in grams[len(gram)] else 0
+        return own / sum(after) + DISCOUNT * len(after) / sum(after) * lower
+
+    text = f" {word} "
+    return sum(-math.log2(chance(text[max(0, i - ORDER + 1) : i + 1])) for i in range(1, len(text)))
+
+
+def test_cross_entropy_equals_the_definition(spark):
+    rng = random.Random(6)
+    texts = [_text(rng, "aa", 6) for _ in range(60)]
+    docs = spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string")
+    learned = docs.where(F.pmod(F.xxhash64("text"), F.lit(10)) != 0).collect()
+    words = [w for r in learned for w in r.text.split()]
+    new = ["karo", "zebra", "mitelsun", "k"]
+    got = {r.text: r.cross_entropy for r in identify(spark.createDataFrame([(w,) for w in new], "text string"), train(docs)).collect()}
+    for w in new:
+        assert abs(got[w] - _kneser_ney(words, w) / (len(w) + 1)) < 1e-3
