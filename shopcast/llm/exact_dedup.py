@@ -73,15 +73,14 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that ``mark_duplicates`` keeps, with all their columns."""
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    norm = normalized(F.col(text_col))
-    wide = docs.select(row, _row_key(F.col(id_col), F.length(norm)).alias("key"), F.xxhash64(norm).alias("quick"), F.sha2(norm, 256).alias("full"))
-    kept = mark_duplicates(docs, id_col, text_col).where("kept")
-    kept = kept.select(_row_key(F.col(id_col), F.col("n_chars")).alias("kept_key"), "text_hash")
-    found = wide.join(kept, (F.col("key") == F.col("kept_key")) & F.coalesce(F.col("text_hash") == F.col("full"), F.lit(True)), "left_semi")
-    return found.dropDuplicates(["key", "quick"]).select("doc.*")
-
+    """The documents that ``mark_duplicates`` keeps, with all their columns.
 
-def _row_key(doc_id: Column, n_chars: Column) -> Column:
-    return F.xxhash64(F.lit("row"), doc_id, n_chars)
+    Different texts under one id, or without an id, are different documents and
+    all stay.  The rows are written with a key of their own that tells them apart.
+    """
+    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
+    rows = materialize(docs.select(doc.alias("doc"), key.alias("key")), "dedup-rows")
+    marked = mark_duplicates(rows.select("key", F.col("doc").getField(text_col).alias("text")), "key", "text")
+    kept = marked.where("kept").select(F.col("key.row").alias("kept_row"))
+    return rows.join(kept, F.col("key.row") == F.col("kept_row"), "left_semi").select("doc.*")

@@ -27,6 +27,11 @@ def test_a_row_repeated_under_one_id_stays_once(documents):
     assert sorted((r.doc_id, r.text, r.key) for r in drop_duplicates(docs).collect()) == [(1, "other", "extra"), (1, "same", "extra")]
 
 
+def test_copies_that_share_an_id_with_another_text_go(documents):
+    rows = [(1, "copy", "x"), (2, "copy", "x"), (2, "else", "x"), (None, "copy", "x"), (None, "next", "x")]
+    assert sorted(r.text for r in drop_duplicates(documents(rows)).collect()) == ["copy", "else", "next"]
+
+
 def test_empty_table(documents):
     assert mark_duplicates(documents([])).count() == 0
     assert drop_duplicates(documents([])).columns == documents([]).columns
