@@ -67,7 +67,7 @@ def splitters(keys: DataFrame, pieces: int, total: int, tolerance: float, probes
     while (open_ := (error > allowed) & (high - low > 1)).any():
         ranges = {(int(a), int(b)) for a, b in zip(low[open_], high[open_], strict=True)}
         probes = np.array(sorted({p for a, b in ranges for p in _between(a, b, probes_each)}), "int64")
-        size, _ = below(keys, probes - 1)  # keys up to probe - 1, that is below the probe
+        size, _ = below(keys, probes)
         for i in np.flatnonzero(open_):
             own = (probes > low[i]) & (probes < high[i])
             at, bytes_ = probes[own], size[own]
@@ -104,7 +104,7 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     total = keys.agg(F.sum("size")).first()[0] or 0
     each = max(1, -(-total // (shards * piece_bytes)))
     cuts = splitters(keys, shards * each, total, tolerance) if total else np.zeros(shards * each - 1, "int64")
-    before = np.concatenate([[0], below(keys, cuts - 1)[1]]) if total else np.zeros(shards * each, "int64")
+    before = np.concatenate([[0], below(keys, cuts)[1]]) if total else np.zeros(shards * each, "int64")
     start = before - before[np.arange(len(before)) // each * each]  # rows of the same shard in earlier pieces
 
     @F.pandas_udf("piece int, start long")

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from shopcast.llm.sharding import shard_documents
 
 
@@ -37,3 +39,9 @@ def test_nulls_repeated_rows_and_empty_tables(documents):
     rows = shard_documents(documents([(1, None, None), (1, None, None), (2, "", "s")]), shards=3).collect()
     assert sorted((r.doc_id, r["size"]) for r in rows) == [(1, 8), (1, 8), (2, 8)]
     assert shard_documents(documents([]), shards=3).count() == 0
+
+
+def test_slots_are_gapless_where_pieces_meet_within_copies(spark):
+    docs = spark.range(300_000).selectExpr("id % 1000 as doc_id", "'copy' as text")
+    rows = shard_documents(docs, shards=2, piece_bytes=200_000).groupBy("shard").agg(F.count("*").alias("n"), F.countDistinct("slot").alias("slots"), F.max("slot").alias("last"))
+    assert all(r.n == r.slots == r.last + 1 for r in rows.collect())
