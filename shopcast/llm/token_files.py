@@ -19,39 +19,45 @@ from shopcast.llm.words import WordNumbers, numbered_words
 
 #: Ids in a block.
 BLOCK = 1024
-#: Share of a block's ids that its width must hold; the others are exceptions.
-PACKED_SHARE = 0.9
+#: Shares of a block's ids that its width may hold; the others are exceptions.
+PACKED_SHARES = (0.5, 0.6, 0.7, 0.8, 0.85, 0.9, 0.95, 0.98, 1.0)
+#: Bytes of an exception: its place in the block and its value.
+EXCEPTION_BYTES = 6
 #: A segment (one row of a file) ends with the document that brings it to this many ids.
 SEGMENT_IDS = 1 << 18
 #: Distinct words whose ids a worker process remembers from one batch of texts to the next.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 def pack(ids: np.ndarray) -> bytes:
     """Encode unsigned 32-bit ids.
 
     Layout, little-endian: number of ids, number of blocks and number of
-    exceptions (u4 each); every block's minimum (u4), width in bits (u1) and
-    start in the payload (u4); the exceptions' positions and values (u4 each);
-    the payload.  A block holds ``BLOCK`` ids, the last one fewer.  Of each id
-    the block's minimum is subtracted, and the rest is stored in as many bits as
-    ``PACKED_SHARE`` of the block need.  Wider ones are exceptions.
+    exceptions (u4 each); every block's minimum (u4), width in bits (u1), start in
+    the payload (u4) and number of exceptions (u2); the exceptions' places in
+    their block (u2) and values (u4); the payload.  A block holds ``BLOCK`` ids,
+    the last one fewer.  Of each id the block's minimum is subtracted, and the
+    rest is stored in as many bits as one of ``PACKED_SHARES`` of the block need,
+    the share that makes the block smallest.  Wider ones are exceptions.
     """
     ids = np.asarray(ids, "<u4")
     blocks = -(-len(ids) // BLOCK)
     padded = np.concatenate([ids, np.repeat(ids[-1:], blocks * BLOCK - len(ids))]).reshape(blocks, BLOCK)
     least = padded.min(axis=1) if blocks else np.zeros(0, "<u4")
     rest = padded - least[:, None]
-    high = np.partition(rest, int(BLOCK * PACKED_SHARE) - 1, axis=1)[:, int(BLOCK * PACKED_SHARE) - 1] if blocks else least
-    width = np.frexp(high.astype("float64"))[1].astype("u1")  # bits of the number
-    odd = np.flatnonzero((rest.astype("<u8") >> width[:, None]).ravel()[: len(ids)])
+    bits = np.frexp(rest.astype("float64"))[1]  # of each number
+    held = np.cumsum(np.bincount((bits + np.arange(blocks)[:, None] * 33).ravel(), minlength=blocks * 33).reshape(blocks, 33), axis=1)
+    widths = np.stack([(held < share * BLOCK).sum(axis=1) for share in PACKED_SHARES])
+    sizes = widths * (BLOCK // 8) + EXCEPTION_BYTES * (BLOCK - held[np.arange(blocks), widths])
+    width = widths[sizes.argmin(axis=0), np.arange(blocks)].astype("u1")
+    odd = np.flatnonzero((bits > width[:, None]).ravel()[: len(ids)])
     start = np.concatenate([[0], np.cumsum(width.astype("<u4") * (BLOCK // 8))[:-1]]).astype("<u4")[:blocks]
     payload = np.zeros(int(width.astype("int64").sum()) * (BLOCK // 8), "u1")
     for w in np.unique(width[width > 0]).tolist():
         at = np.flatnonzero(width == w)
         bits = np.unpackbits(rest[at].astype(">u4").view("u1").reshape(len(at), BLOCK, 4), axis=2)[:, :, 32 - w :]
         payload[start[at][:, None] + np.arange(w * (BLOCK // 8), dtype="<u4")] = np.packbits(bits.reshape(len(at), -1), axis=1)
-    return struct.pack("<3I", len(ids), blocks, len(odd)) + b"".join(x.tobytes() for x in (least, width, start, odd.astype("<u4"), ids[odd], payload))
+    return struct.pack("<3I", len(ids), blocks, len(odd)) + b"".join(x.tobytes() for x in (least, width, start, np.bincount(odd // BLOCK, minlength=blocks).astype("<u2"), (odd % BLOCK).astype("<u2"), ids[odd], payload))
 
 
 def unpack(data: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
@@ -61,10 +67,11 @@ def unpack(data: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
     if first >= last:
         return np.zeros(0, "<u4")
     at, parts = 12, []
-    for kind, count in (("<u4", blocks), ("u1", blocks), ("<u4", blocks), ("<u4", odd), ("<u4", odd)):
+    for kind, count in (("<u4", blocks), ("u1", blocks), ("<u4", blocks), ("<u2", blocks), ("<u2", odd), ("<u4", odd)):
         parts.append(np.frombuffer(data, kind, count, at))
         at += parts[-1].nbytes
-    least, width, start, places, values = parts
+    least, width, start, exceptions, places, values = parts
+    places = np.repeat(np.arange(blocks) * BLOCK, exceptions) + places
     payload = np.frombuffer(data, "u1", offset=at)
     low, high = first // BLOCK, -(-last // BLOCK)
     out = np.repeat(least[low:high], BLOCK).reshape(-1, BLOCK)
@@ -153,16 +160,16 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
 def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
     """Each document's id, ``start`` (number of ids before it in all files) and ``token_ids``, from the files."""
     files = spark.read.parquet(path)
-    sizes = files.groupBy("part").agg(F.sum("n_ids").alias("n"))  # a row per file
+    sizes = files.groupBy("part").agg(F.sum("n_ids").alias("n"))  # a row per file, whatever it holds
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for r in b.to_pylist():
-                ids = pa.ListArray.from_arrays(pa.array(r["offsets"], pa.int32()), pa.array(unpack(r["packed"]).astype("int64")))
+                ids = pa.ListArray.from_arrays(pa.array(r["offsets"], pa.int32()), pa.array(unpack(r["packed"]).astype("int32")))
                 start = pa.array(r["start"] + np.array(r["offsets"][:-1], "int64"))
                 yield pa.RecordBatch.from_arrays([pa.array(r["ids"], pa.int64()), start, ids], names=["id", "start", "token_ids"])
 
-    located = files.join(bases, "part").select("ids", "offsets", "packed", (F.col("base") + F.col("first")).alias("start"))
-    return located.mapInArrow(run, "id long, start long, token_ids array<long>").withColumnRenamed("id", id_col)
+    located = files.join(F.broadcast(bases), "part").select("ids", "offsets", "packed", (F.col("base") + F.col("first")).alias("start"))
+    return located.mapInArrow(run, "id long, start long, token_ids array<int>").withColumnRenamed("id", id_col)
