@@ -22,7 +22,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: The same matches in a text of ASCII characters only, by Python's own faster expressions.
 ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 #: Characters of text whose words share one dictionary.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 6_000_000
 
 
 def word_splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
@@ -124,18 +124,20 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
             yield pa.RecordBatch.from_arrays(rows, names=["block", "bucket", "lengths", "words"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, known = _encoding(ranks, pattern), {}
+        encoding, own, known = _encoding(ranks, pattern), None, {}
         for b in batches:
             counts, ids = [], []
-            for lengths, text in zip(b["lengths"].to_pylist(), b["words"].to_pylist(), strict=True):
+            for bucket, lengths, text in zip(b["bucket"].to_pylist(), b["lengths"].to_pylist(), b["words"].to_pylist(), strict=True):
+                if bucket != own:  # no later pack has these words
+                    own, known = bucket, {}
                 ends = np.cumsum(_unpacked(lengths)).tolist()
                 text, found = zlib.decompress(text).decode(), []
                 for w in (text[a:z] for a, z in zip([0, *ends], ends)):
                     if (x := known.get(w)) is None:
-                        x = known[w] = np.array(encoding.encode_ordinary(w), small)
+                        x = known[w] = np.array(encoding.encode_ordinary(w), small).tobytes()
                     found.append(x)
-                counts.append(_packed([*map(len, found)]))
-                ids.append(np.concatenate(found).tobytes())
+                counts.append(_packed(np.fromiter(map(len, found), "int64", len(found)) // np.dtype(small).itemsize))
+                ids.append(b"".join(found))
             yield pa.RecordBatch.from_arrays([b["block"], b["bucket"], pa.array(counts, pa.binary()), pa.array(ids, pa.binary())], names=["block", "bucket", "counts", "ids"])
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +169,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
         starts = ids.offsets.to_numpy()[np.concatenate([[0], np.cumsum(sizes)])]
         return pa.table({"id": pa.array([i for row in texts["ids"].to_pylist() for i in row], pa.int64()), "ids": pa.ListArray.from_arrays((starts - starts[0]).astype("int32"), ids.flatten())})
 
-    packs = columns.mapInArrow(words, "block long, bucket int, lengths binary, words binary").repartition(buckets, "bucket")
+    packs = columns.mapInArrow(words, "block long, bucket int, lengths binary, words binary").repartition(buckets, "bucket").sortWithinPartitions("bucket")
     encoded = packs.mapInArrow(encode, "block long, bucket int, counts binary, ids binary")
     texts = columns.mapInArrow(positions, "block long, row int, ids array<long>, sizes array<int>, codes binary")
     joined = texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(place, "id long, ids array<int>")
