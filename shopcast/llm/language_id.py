@@ -18,9 +18,9 @@ from shopcast.session import materialize
 #: Longest character sequence counted.
 ORDER = 4
 #: Distinct words that a task holds before it hands on their counts or forgets their costs.
-WORDS_HELD = 200_000
+WORDS_HELD = 100_000
 #: Distinct words whose characters are hashed at once, and bytes of text whose words are summed at once.
-WORDS_AT_ONCE, TEXT_AT_ONCE = 50_000, 4_000_000
+WORDS_AT_ONCE, TEXT_AT_ONCE = 25_000, 4_000_000
 #: Absolute discount of the smoothing.
 DISCOUNT = 0.75
 #: A text is rejected if its cross-entropy is above SLACK times what this share of known texts stay below.

@@ -7,14 +7,17 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 
-#: Signs that stand for numbers but are neither letters nor decimal digits, such as fractions; all lie in the first two planes.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not (c.isalpha() or c.isdecimal()))
-#: Runs of letters.
-LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+#: Runs of letters and of the signs below.
+LETTERS = re.compile(r"[^\W\d_]+")
+#: Signs that stand for numbers but are neither letters nor decimal digits, such as fractions, each with a space; all lie in the first two planes.
+NUMBER_SIGNS = {c: " " for c in map(chr, range(0x20000)) if c.isnumeric() and not (c.isalpha() or c.isdecimal())}
+_SPACED, _SIGNS = str.maketrans(NUMBER_SIGNS), frozenset(NUMBER_SIGNS)
 
 
 def letter_words(text: str) -> list[str]:
     """The text's runs of letters in lower case."""
+    if not text.isascii() and not _SIGNS.isdisjoint(text):
+        text = text.translate(_SPACED)
     return LETTERS.findall(text.lower())
 
 
