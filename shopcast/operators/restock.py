@@ -46,14 +46,13 @@ def fit_demand(daily: DataFrame, origins: Sequence[dt.date], first: dt.date, hor
 
     With no origin to learn from, the mean of the last 28 days is predicted.
     """
-    fitted = {}
+    fitted = None
     if origins:
         rows = demand_rows(daily, origins, first, horizon).join(daily, ["product_id", "date"], "left")
         fitted = fit_least_squares(rows.fillna(0, ["units"]), FEATURES, "units")
-    if not fitted:
+    if fitted is None:
         return F.col("mean_28")
-    (intercept, weights), = fitted.values()
-    return F.greatest(linear_prediction(FEATURES, intercept, weights), F.lit(0.0))
+    return F.greatest(linear_prediction(FEATURES, *fitted), F.lit(0.0))
 
 
 def latest_stock(inventory: DataFrame) -> DataFrame:
