@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from shopcast.operators import restock
 from shopcast.plans import forecasting
 from shopcast.session import scratch_path
 from shopcast.sources.tables import SCHEMAS
@@ -31,6 +32,19 @@ def test_constant_demand(spark, days):
     assert [got[k]["rank"] for k in (5, 2, 1, 9)] == [1, 2, 3, 4]
 
 
+def test_demand_is_fitted_across_products(spark):
+    # Made-up sales: product k sells k units every day.
+    start, kind = dt.date(2021, 1, 1), "product_id long, date date, units double"
+    daily = spark.createDataFrame([(k, start + dt.timedelta(d), float(k)) for k in (1, 4) for d in range(120)], kind)
+    last = start + dt.timedelta(119)
+    model = restock.fit_demand(daily, [last - dt.timedelta(28)], start)
+    ahead = restock.demand_rows(daily, [last], start).select("product_id", model.alias("units")).collect()
+    assert len(ahead) == 56 and all(r["units"] == pytest.approx(r["product_id"], rel=1e-6) for r in ahead)
+    nothing = restock.fit_demand(daily.limit(0), [last], start)
+    flat = restock.demand_rows(daily, [last], start).select("product_id", nothing.alias("units")).collect()
+    assert all(r["units"] == pytest.approx(r["product_id"]) for r in flat)
+
+
 def test_every_stocked_product_is_ranked(spark, odd_dir, sf001):
     for root in (odd_dir, sf001):
         rows = forecasting.restock_forecast_job(spark, root).collect()
