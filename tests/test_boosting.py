@@ -186,3 +186,10 @@ def test_series_in_one_batch_do_not_affect_each_other(spark, planted, boosted):
     split = as_rows(RO.recursive_forecast(together, future, boosted, ("k",), series_per_task=1))
     assert len(whole) == 36 and whole.keys() == split.keys()
     assert all(whole[k] == pytest.approx(split[k], rel=1e-9) for k in whole)
+
+
+def test_splits_do_not_keep_their_histograms():
+    sums = np.random.default_rng(3).random((2, 4, 10, B.BINS))
+    split = B.best_splits(sums, 1.0)
+    held = sum((a if a.base is None else a.base).nbytes for a in (split.feature, split.cut, split.gain, split.left, split.whole))
+    assert held < 2_000
