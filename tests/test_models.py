@@ -8,13 +8,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shopcast.functions.trees import Trees
 from shopcast.operators import features as FE
 from shopcast.operators import models as MO
 from shopcast.operators import rollout as RO
 from shopcast.operators import timeseries as TS
 from shopcast.operators.customers import rfm_scores
+from shopcast.operators.forest import grow_tree
 from shopcast.operators.quality import describe
 from shopcast.operators.ranking import exact_quantiles, global_rank, grouped_quantiles
+from shopcast.session import scratch_path
 
 
 def _frame(spark, X, y, names):
@@ -175,6 +178,40 @@ def test_exported_forest_matches_mllib(spark):
     assert m.importances()[0] > 0.5
 
 
+def test_forest_splits_are_exact(spark):
+    """One made-up tree per case: the best split is found by trying all, and no leaf is smaller than allowed."""
+    rng = np.random.default_rng(8)
+    X, y = np.round(rng.normal(size=(3, 80)), 1), rng.normal(size=80)
+    draws, order = rng.integers(0, 3, size=80).astype(float), np.argsort(X, axis=1, kind="stable")
+    spread = lambda rows: float((draws[rows] * (y[rows] - np.average(y[rows], weights=draws[rows])) ** 2).sum())
+    tries = [(spread(X[f] <= c) + spread(X[f] > c), f, c) for f in range(3) for c in np.unique(X[f][draws > 0])
+             if min(draws[X[f] <= c].sum(), draws[X[f] > c].sum()) >= 5]
+    nodes, _ = grow_tree(X, order, y, draws, 1, 5)
+    _, feature, cut = min(tries)
+    assert nodes["feature"][0] == feature and ((X[feature] <= nodes["threshold"][0]) == (X[feature] <= cut))[draws > 0].all()
+    deep, _ = grow_tree(X, order, y, draws, 12, 5)
+    tree = Trees(**deep, roots=np.array([0]), depth=12)
+    leaf = tree.predict(X.T)
+    for value in np.unique(leaf[draws > 0]):
+        rows = (leaf == value) & (draws > 0)
+        assert draws[rows].sum() >= 5 and np.average(y[rows], weights=draws[rows]) == pytest.approx(value)
+
+
+def test_forest_is_the_same_however_rows_arrive_and_is_kept_when_saved(spark):
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(200, 2))
+    df = _frame(spark, X, X[:, 0] + rng.normal(scale=0.1, size=200), ["a", "b"])
+    fit = lambda rows, **more: MO.fit_model(rows, ["a", "b"], "y", "forest", params={"numTrees": 9} | more)
+    forecast = lambda m: np.array([r["forecast"] for r in m.predict(df.coalesce(1)).orderBy("a").collect()])
+    one, other = fit(df), fit(df.repartition(7))
+    assert one.spark_model is None and np.allclose(forecast(one), forecast(other), rtol=1e-12)
+    assert np.array_equal(forecast(MO.load_model(MO.save_model(one, scratch_path(spark, "test-forest")))), forecast(one))
+    large = fit(df, held_rows=100)  # more rows than a task may hold
+    assert large.spark_model is not None and np.corrcoef(forecast(large), forecast(one))[0, 1] > 0.9
+    back = MO.load_model(MO.save_model(large, scratch_path(spark, "test-forest")))
+    assert np.array_equal(forecast(back), forecast(large))
+
+
 def test_filter_rows_and_pivot(spark):
     from shopcast.operators.reshape import filter_rows, pivot_matrix
 
