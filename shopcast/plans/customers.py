@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopcast.operators import customers
-from shopcast.plans.business import _lines
-from shopcast.session import scratch_path
+from shopcast.operators.views import sales_lines
+from shopcast.session import deal, scratch_path
 from shopcast.sources.sinks import table_sink
-from shopcast.sources.tables import shop_tables
+from shopcast.sources.tables import read_table, shop_tables
 
 
 def rfm_segments(spark: SparkSession, root: str, as_of=customers.AS_OF) -> DataFrame:
-    base = customers.rfm_base(_lines(spark, root), as_of)
+    items, orders = deal("order_id", read_table(spark, root, "order_items"), read_table(spark, root, "shop_orders"))
+    base = customers.rfm_base(sales_lines(items, orders, read_table(spark, root, "products")), as_of)
     return customers.rfm_segments(customers.rfm_scores(base))
 
 
