@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopcast.llm.words import WordNumbers, numbered_words
+from shopcast.session import in_small_batches
 
 #: Words as the byte-level BPE vocabularies expect them: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,6 +35,49 @@ def word_splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
     return lambda text: plain(text) if text.isascii() else split(text)
 
 
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """The kind of every character: 0 white space, 1 letter, 2 number, 3 any other sign."""
+    kinds, every = np.full(0x110000, 3, "u1"), "".join(map(chr, range(0x110000)))
+    for kind, pattern in enumerate((r"\s+", r"\p{L}+", r"\p{N}+")):
+        for found in regex.finditer(pattern, every):
+            kinds[found.start() : found.end()] = kind
+    return kinds
+
+
+def _word_starts(chars: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Places where the matches of ``SPLIT_PATTERN`` begin, for texts laid end to end; ``texts`` are the places where these begin."""
+    n, kind = len(chars), _kinds()[chars]
+    first = np.zeros(n + 4, bool)
+    first[texts] = first[n:] = True
+    start = first.copy()
+    start[1:n] |= kind[1:] != kind[:-1]
+    # the last white space before a word is a match by itself or, if it is a plain space, belongs to the word
+    last = np.flatnonzero((kind[:-1] == 0) & (kind[1:] != 0) & ~first[1:n])
+    start[last] = True
+    start[last[chars[last] == ord(" ")] + 1] = False
+    quote = np.flatnonzero(chars == ord("'"))
+    quote = quote[start[quote] & ~first[quote + 1]]
+    after = chars[quote + 1]
+    short = np.isin(after, [ord(c) for c in "stmd"])
+    pair = (after.astype("u8") << np.uint64(32)) | chars[np.minimum(quote + 2, n - 1)]
+    long = np.isin(pair, np.array([ord(a) << 32 | ord(b) for a, b in ("re", "ve", "ll")], "u8")) & ~first[quote + 2]
+    start[quote[short | long] + 1] = False
+    start[quote[short] + 2] = start[quote[long] + 3] = True
+    return np.flatnonzero(start[:n])
+
+
+def split_words(texts: list[str | None]) -> tuple[pa.Array, np.ndarray]:
+    """All texts' matches of ``SPLIT_PATTERN`` in one array, and how many there are up to the end of each text."""
+    whole = "".join(filter(None, texts))
+    ends = np.cumsum([len(t or "") for t in texts], dtype="int64")
+    data = whole.encode()
+    starts = _word_starts(np.frombuffer(whole.encode("utf-32-le"), "<u4"), np.concatenate([[0], ends[:-1]]).astype("int64")) if whole else np.zeros(0, "int64")
+    places = starts if len(data) == len(whole) else np.flatnonzero((np.frombuffer(data, "u1") & 0xC0) != 0x80)[starts]
+    offsets = np.append(places, len(data)).astype("int32")
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)), np.searchsorted(starts, ends)
+
+
 def read_ranks(path: str) -> bytes:
     """A rank file (lines of a base64 token and its id), read on the driver and sent with the tasks."""
     with open(path, "rb") as f:
@@ -111,7 +155,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     or null; an empty table gives no rows; other columns are ignored.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    columns = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn("part", F.spark_partition_id().cast("long"))
+    columns = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn("part", F.spark_partition_id().cast("long"))
     small = np.dtype("<u2" if len(_tokens(ranks)) <= 1 << 16 else "<u4").str
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopcast.llm.words import WordNumbers, letter_words, numbered_words
-from shopcast.session import materialize
+from shopcast.session import in_small_batches, materialize
 
 #: Longest character sequence counted.
 ORDER = 4
@@ -99,7 +99,7 @@ def count_sequences(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
         for lang, counts in held.items():
             yield from sequences(lang, counts)
 
-    found = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
+    found = in_small_batches(docs).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     parts = found.mapInArrow(run, "lang string, n int, gram long, context long, tail long, opens boolean, rows long")
     return parts.groupBy("lang", "n", "gram").agg(F.min("context").alias("context"), F.min("tail").alias("tail"), F.max("opens").alias("opens"), F.sum("rows").alias("rows"))
 
@@ -225,7 +225,7 @@ def identify(docs: DataFrame, models: LanguageModels, text_col: str = "text") ->
             parts = [guess(texts[at : at + step].to_pylist(), costs) for at in range(0, max(1, len(texts)), step)]
             yield pa.concat_arrays(parts)
 
-    return docs.drop("lang_pred", "score", "cross_entropy", "known").withColumn("_guess", guesses(text_col)).select("*", "_guess.*").drop("_guess")
+    return in_small_batches(docs).drop("lang_pred", "score", "cross_entropy", "known").withColumn("_guess", guesses(text_col)).select("*", "_guess.*").drop("_guess")
 
 
 def keep_known(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from shopcast.llm.bpe import word_splitter
-from shopcast.llm.words import WordNumbers, numbered_words
+from shopcast.llm.bpe import split_words
+from shopcast.llm.words import WordNumbers
+from shopcast.session import in_small_batches
 
 #: Ids in a block.
 BLOCK = 1024
@@ -26,7 +27,11 @@ EXCEPTION_BYTES = 6
 #: A segment (one row of a file) ends with the document that brings it to this many ids.
 SEGMENT_IDS = 1 << 18
 #: Distinct words whose ids a worker process remembers from one batch of texts to the next.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
+#: Words that the tokenizer gets at once, and bytes of text split at once; they bound what a worker process holds.
+WORDS_AT_ONCE, TEXT_AT_ONCE = 10_000, 4_000_000
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -89,30 +94,56 @@ def unpack(data: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
 
 
 class WordEncoder:
-    """Token ids of texts; each distinct word is encoded once while it is remembered."""
+    """Token ids of texts; a distinct word is encoded once while it is remembered, and common words stay remembered."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.split = word_splitter()
-        self.forget()
-
-    def forget(self) -> None:
-        self.numbers = WordNumbers()
-        self.ids = pa.array([], pa.list_(pa.uint32()))  # of each word, by its number
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # tokens that begin with a space
+        self.spaced[[i for token, i in vocabulary.items() if token[0] == SPACE]] = True
+        self.keep(0)
+
+    def keep(self, most: int) -> None:
+        """Forget all words but the ``most`` that the most batches had."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:most]) if most else np.zeros(0, "int64")
+        words = list(self.numbers) if most else []
+        self.numbers = WordNumbers((words[at], i) for i, at in enumerate(kept.tolist()))
+        self.ids = self.ids.take(pa.array(kept)) if most else pa.array([], pa.list_(pa.uint32()))  # of each word, by its number
+        self.uses = self.uses[kept] if most else np.zeros(0, "int64")
+
+    def encode_words(self, words: list[str]) -> pa.Array:
+        """The ids of each word.
+
+        Words that begin with a space and go on are encoded as one text, which is
+        faster: the tokenizer splits it before every space, and so do its tokens.
+        """
+        joined = np.fromiter((w[0] == " " and not w[1:2].isspace() and len(w) > 1 for w in words), bool, len(words))
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(compress(words, joined))], add_special_tokens=False)[0].ids, "<u4")
+        single = self.tokenizer.encode(list(compress(words, ~joined)), is_pretokenized=True, add_special_tokens=False)
+        starts = np.concatenate([np.flatnonzero(self.spaced[ids]), len(ids) + np.flatnonzero(np.diff(np.array(single.word_ids, "int64"), prepend=-1))])
+        ids = np.append(ids, np.array(single.ids, "<u4"))
+        found = pa.ListArray.from_arrays(np.append(starts, len(ids)).astype("int32"), ids).cast(self.ids.type)
+        return found.take(pa.array(np.argsort(np.argsort(~joined, kind="stable"))))
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """The ids of each text, followed by ``end_id``."""
-        if len(self.numbers) > REMEMBERED_WORDS or len(self.numbers) != len(self.ids):
-            self.forget()
-        _, codes, offsets = numbered_words(texts, self.split, self.numbers)
-        new = list(islice(self.numbers, len(self.ids), None))
-        if new:
-            encoded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ends = np.cumsum(np.bincount(np.array(encoded.word_ids, "int64"), minlength=len(new)))
-            found = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype("int32"), np.array(encoded.ids, "<u4"))
-            self.ids = pa.concat_arrays([self.ids, found.cast(self.ids.type)])
-        return [np.append(self.ids.take(pa.array(codes[a:b])).flatten().to_numpy(), np.uint32(end_id)) for a, b in zip(offsets, offsets[1:])]
+        if not len(self.numbers) == len(self.ids) == len(self.uses):  # an earlier batch failed
+            self.keep(0)
+        elif len(self.numbers) > REMEMBERED_WORDS:
+            self.keep(REMEMBERED_WORDS // 2)
+        words, ends = split_words(texts)
+        found = words.dictionary_encode()
+        codes = np.fromiter(map(self.numbers.__getitem__, found.dictionary.to_pylist()), "int64", len(found.dictionary))
+        new, parts = islice(self.numbers, len(self.ids), None), [self.ids]
+        while some := list(islice(new, WORDS_AT_ONCE)):
+            parts.append(self.encode_words(some))
+        self.ids = pa.concat_arrays(parts)
+        self.uses = np.append(self.uses, np.zeros(len(self.ids) - len(self.uses), "int64"))
+        self.uses[codes] += 1
+        ids = self.ids.take(pa.array(codes[found.indices.to_numpy()]))
+        ends = ids.offsets.to_numpy()[ends]
+        return np.split(np.insert(ids.flatten().to_numpy(), ends, end_id), ends[:-1] + np.arange(1, len(ends)))
 
 
 @lru_cache(maxsize=1)
@@ -139,7 +170,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
         first = 0
         for b in batches:
             part, ids, texts = b["part"][0].as_py() if len(b) else 0, b["id"], b["text"]
-            step = max(1, len(b) * 8_000_000 // max(1, texts.nbytes))
+            step = max(1, len(b) * TEXT_AT_ONCE // max(1, texts.nbytes))
             for at in range(0, len(b), step):
                 own, held = ids[at : at + step].to_pylist(), _encoder(definition).encode(texts[at : at + step].to_pylist(), end_id)
                 ends = np.cumsum([len(x) for x in held])
@@ -152,14 +183,14 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
                         yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names=["part", "first", "n_ids", "ids", "offsets", "packed"])
                         first += lengths[-1]
 
-    columns = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    columns = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     ordered = columns.repartitionByRange("id").sortWithinPartitions("id").withColumn("part", F.spark_partition_id())
     ordered.mapInArrow(run, schema).write.mode("errorifexists").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
     """Each document's id, ``start`` (number of ids before it in all files) and ``token_ids``, from the files."""
-    files = spark.read.parquet(path)
+    files = in_small_batches(spark.read.parquet(path))
     sizes = files.groupBy("part").agg(F.sum("n_ids").alias("n"))  # a row per file, whatever it holds
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))

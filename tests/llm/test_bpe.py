@@ -40,3 +40,11 @@ def test_repeated_rows_null_ids_and_empty_tables(documents, ranks):
 @given(st.text(st.sampled_from("aZ09' \t\n\r\x0b\x0c\x00\x1c\x1f\x7f_!-strevmld"), max_size=30))
 def test_ascii_texts_split_the_same_way(text):
     assert bpe.word_splitter()(text) == regex.findall(bpe.SPLIT_PATTERN, text)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.none() | st.text(st.sampled_from("  \n\t''stmdrevla19., \u0085\u00a0\x1c\u00e9\u00bd\u65e5\u0301\U0001f600"), max_size=12), max_size=4))
+def test_texts_are_split_side_by_side(texts):
+    words, ends = bpe.split_words(texts)
+    words, ends = words.to_pylist(), [0, *ends.tolist()]
+    assert [words[a:b] for a, b in zip(ends, ends[1:])] == [regex.findall(bpe.SPLIT_PATTERN, t or "") for t in texts]

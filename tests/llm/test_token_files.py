@@ -1,11 +1,13 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shopcast.llm.token_files import BLOCK, WordEncoder, pack, read_token_files, unpack, write_token_files
+from shopcast.session import in_small_batches
 
 from .test_bpe import TEXTS
 
@@ -41,6 +43,36 @@ def test_remembered_words_keep_their_ids(monkeypatch):
     assert encoder.encode(["", None], 0)[1].tolist() == [0]
 
 
+def test_common_words_outlast_rare_ones(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    monkeypatch.setattr("shopcast.llm.token_files.REMEMBERED_WORDS", 40)
+    for i in range(30):
+        encoder.encode([" common words" + "".join(f" rare{chr(97 + i)}{chr(97 + k)}" for k in range(20))], 0)
+        assert len(encoder.numbers) <= 40 + 22
+    encoder.keep(2)
+    assert set(encoder.numbers) == {" common", " words"}
+
+
+def test_texts_reach_python_in_small_batches(spark, documents, monkeypatch):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(key)
+    monkeypatch.setattr("shopcast.session.BATCH_BYTES", 50_000)
+
+    def count(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([b.nbytes], pa.int64())})
+
+    try:
+        docs = in_small_batches(documents([(i, "a text " * 500, None) for i in range(200)])).coalesce(1)
+        assert max(r.n for r in docs.mapInArrow(count, "n long").collect()) < 60_000
+        spark.conf.set(key, "70000")
+        in_small_batches(docs)
+        assert spark.conf.get(key) == "70000"
+    finally:
+        spark.conf.unset(key)
+
+
 def test_files_hold_all_documents_in_order(spark, documents, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = f.read()
