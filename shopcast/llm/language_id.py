@@ -19,8 +19,8 @@ from shopcast.session import in_small_batches, materialize
 ORDER = 4
 #: Distinct words that a task holds before it hands on their counts or forgets their costs.
 WORDS_HELD = 100_000
-#: Distinct words whose characters are hashed at once, and bytes of text whose words are summed at once.
-WORDS_AT_ONCE, TEXT_AT_ONCE = 25_000, 4_000_000
+#: Distinct words whose characters are counted at once or scored at once, and bytes of text whose words are summed at once.
+WORDS_AT_ONCE, SCORED_AT_ONCE, TEXT_AT_ONCE = 25_000, 5_000, 4_000_000
 #: Absolute discount of the smoothing.
 DISCOUNT = 0.75
 #: A text is rejected if its cross-entropy is above SLACK times what this share of known texts stay below.
@@ -181,10 +181,11 @@ class WordCosts:
         if len(self.numbers) > WORDS_HELD:
             self.forget()
         _, codes, offsets = numbered_words(texts, letter_words, self.numbers)
-        new = islice(self.numbers, self.costs.shape[1], None)
-        while words := list(islice(new, WORDS_AT_ONCE)):
+        new, parts = islice(self.numbers, self.costs.shape[1], None), [self.costs]
+        while words := list(islice(new, SCORED_AT_ONCE)):
             letters = np.fromiter(map(len, words), "int64", len(words)) + 1
-            self.costs = np.column_stack([self.costs, np.vstack([_word_costs(words, self.models).T, letters])])
+            parts.append(np.vstack([_word_costs(words, self.models).T, letters]))
+        self.costs = np.column_stack(parts)
         some = np.diff(offsets) > 0
         starts = offsets[:-1][some]
         return some, np.column_stack([np.add.reduceat(cost[codes], starts) for cost in self.costs]) if len(starts) else np.zeros((0, len(self.costs)))

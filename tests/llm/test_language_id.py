@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from shopcast.llm import language_id
 from shopcast.llm.language_id import DISCOUNT, ORDER, identify, keep_known, train
 
 #: Made-up languages: each builds its words from syllables of its own.
@@ -91,3 +92,13 @@ def test_cross_entropy_equals_the_definition(spark):
     got = {r.text: r.cross_entropy for r in identify(spark.createDataFrame([(w,) for w in new], "text string"), train(docs)).collect()}
     for w in new:
         assert abs(got[w] - _kneser_ney(words, w) / (len(w) + 1)) < 1e-3
+
+
+def test_words_are_scored_in_small_parts(spark, monkeypatch):
+    models = train(spark.createDataFrame(_rows(random.Random(6), 100), "doc_id long, text string, lang string"))
+    texts = [row[1] for row in _rows(random.Random(7), 20)]
+    whole, sizes, score = language_id.WordCosts(models).sums(texts)[1], [], language_id._word_costs
+    monkeypatch.setattr(language_id, "SCORED_AT_ONCE", 7)
+    monkeypatch.setattr(language_id, "_word_costs", lambda words, models: sizes.append(len(words)) or score(words, models))
+    assert (language_id.WordCosts(models).sums(texts)[1] == whole).all()
+    assert max(sizes) == 7
