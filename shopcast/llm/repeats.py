@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,15 +31,13 @@ def _words(text: np.ndarray) -> np.ndarray:
     return np.ndarray(len(text) + 1, ">u8", padded, strides=(1,)).astype("u8")[: len(text)]
 
 
-def passages(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, digest, start, count): runs of string starts that share their anchor.
+def anchors(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each piece of ``text``, its place and the (anchor, start, count) of its runs of string starts that share their anchor.
 
     The anchor of a string of LENGTH bytes is its ANCHOR bytes with the lowest
     hash, the first of equal ones.  Equal strings therefore have equal anchors at
-    the same place within them.  A passage is ``count`` successive starts, and
-    its digest is that of all their bytes.
+    the same place within them.
     """
-    out = []
     for low in range(0, max(0, len(text) - LENGTH + 1), _PIECE):
         part = text[low : low + _PIECE + LENGTH - 1]
         words = _words(np.frombuffer(part, "u1"))
@@ -54,57 +53,35 @@ def passages(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
         least = np.minimum(least[: len(least) - rest], least[rest:])
         place = (least & np.uint64(0xFFFFFF)).astype("int64")
         first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-        count = np.diff(np.append(first, len(place)))
-        digest = np.fromiter((xxhash.xxh3_64_intdigest(part[a:b]) for a, b in zip(first.tolist(), (first + count + LENGTH - 1).tolist())), "u8", len(first))
-        out.append((mixed[place[first]].view("i8"), digest.view("i8"), first + low, count))
+        yield low, mixed[place[first]].view("i8"), first, np.diff(np.append(first, len(place)))
+
+
+def passages(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor, digest, start, count): ``count`` successive string starts that share their anchor, and the digest of all their bytes."""
+    out = []
+    for low, anchor, first, count in anchors(text):
+        digest = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip((first + low).tolist(), (first + low + count + LENGTH - 1).tolist())), "u8", len(first))
+        out.append((anchor, digest.view("i8"), first + low, count))
     return tuple(np.concatenate([x[i] for x in out]) if out else np.zeros(0, "int64") for i in range(4))
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Places of ``text`` ordered by the LENGTH bytes (or more) that begin there, by two-stage sorting.
+def suffix_array(text: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
+    """``places`` of ``text`` (all, if none are given) ordered by the LENGTH bytes that begin there."""
+    places = np.arange(len(text)) if places is None else places
+    beginnings = np.ndarray(len(text), f"S{LENGTH}", np.concatenate([text, np.zeros(LENGTH, "u1")]), strides=(1,))
+    return places[beginnings[places].argsort()]
 
-    Only suffixes smaller than their successor are sorted directly.  The others
-    follow by scanning the buckets of first bytes in order: the place before
-    each sorted suffix, if it is of the other kind, is the next of its bucket.
-    """
-    n = len(text)
-    change = np.flatnonzero(np.diff(text.astype("i2")) != 0)
-    until = np.append(change, n - 1)[np.searchsorted(change, np.arange(n))]  # last place of the run of equal bytes
-    after = np.where(until + 1 < n, text[np.minimum(until + 1, n - 1)].astype("i2"), -1)
-    larger = after < text  # than the successor; the text's end is smaller than any byte
-    beginnings = np.ndarray(n, f"S{LENGTH + 4}", np.concatenate([text, np.zeros(LENGTH + 4, "u1")]), strides=(1,))
-    direct = np.flatnonzero(~larger)
-    direct = direct[beginnings[direct].argsort()]
-    direct = np.split(direct, np.searchsorted(text[direct], np.arange(1, 256)))
-    waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
-    if n and larger[n - 1]:
-        waiting[text[n - 1]].append(np.array([n - 1]))
-
-    def induce(sorted_: np.ndarray, byte: int) -> np.ndarray:
-        """Hand the places before these to their buckets; return those of the same bucket."""
-        before = sorted_[sorted_ > 0] - 1
-        before = before[larger[before]]
-        kind = text[before]
-        order = np.argsort(kind, kind="stable")
-        before, kind = before[order], kind[order]
-        used, start = np.unique(kind, return_index=True)
-        same = before[:0]
-        for b, part in zip(used.tolist(), np.split(before, start[1:]) if len(used) else [], strict=True):
-            if b == byte:
-                same = part
-            else:
-                waiting[b].append(part)
-        return same
 
-    out = []
-    for byte in range(256):
-        found = np.concatenate(waiting[byte]) if waiting[byte] else direct[byte][:0]
-        while len(found):
-            out.append(found)
-            found = induce(found, byte)
-        out.append(direct[byte])
-        induce(direct[byte], byte)
-    return np.concatenate(out)
+def _may_repeat(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Those ``starts`` whose strings agree with another one in a hash of five of their words."""
+    mixed = np.zeros(len(starts), "u8")
+    for at in range(0, LENGTH - 7, (LENGTH - 8) // 4):
+        mixed = (mixed ^ (mixed >> np.uint64(29)) ^ words[starts + at]) * np.uint64(0x9E3779B97F4A7C15)
+    ordered = np.sort(mixed)
+    several = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(several):
+        return starts[:0]
+    return starts[several[np.minimum(np.searchsorted(several, mixed), len(several) - 1)] == mixed]
 
 
 def repeated_starts(parts: list[bytes], order: np.ndarray) -> list[np.ndarray]:
@@ -115,23 +92,23 @@ def repeated_starts(parts: list[bytes], order: np.ndarray) -> list[np.ndarray]:
     """
     sizes = np.fromiter(map(len, parts), "int64", len(parts)) + 1
     text = np.frombuffer(b"\xff".join(parts) + b"\xff", "u1")  # no UTF-8 text has this byte
-    part = np.repeat(np.arange(len(parts)), sizes)
-    within = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    places = suffix_array(text)
-    places = places[within[places] + LENGTH < sizes[part[places]]]
     words = _words(np.concatenate([text, np.zeros(8, "u1")]))
+    ends = np.cumsum(sizes)
+    begins, strings = ends - sizes, np.maximum(sizes - LENGTH, 0)
+    starts = np.arange(strings.sum()) + np.repeat(begins - np.cumsum(strings) + strings, strings)
+    places = suffix_array(text, _may_repeat(words, starts))
+    part = np.searchsorted(ends, places, side="right")
     same = np.arange(1, len(places))
     for at in [*range(0, LENGTH - 8, 8), LENGTH - 8]:  # common prefixes of neighbours, eight bytes at a time
         same = same[words[places[same] + at] == words[places[same - 1] + at]]
     fresh = np.ones(len(places), bool)
     fresh[same] = False
     string = np.cumsum(fresh) - 1
-    ranked = np.lexsort((within[places], order[part[places]], string))
+    ranked = np.lexsort((places, order[part], string))
     later = np.zeros(len(text), bool)
     repeated = np.concatenate([[False], string[ranked][1:] == string[ranked][:-1]]) if len(ranked) else np.zeros(0, bool)
     later[places[ranked[repeated]]] = True
-    ends = np.cumsum(sizes)
-    return [np.flatnonzero(later[a:b]) for a, b in zip(ends - sizes, ends)]
+    return [np.flatnonzero(later[a:b]) for a, b in zip(begins, ends)]
 
 
 def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,6 +117,19 @@ def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[first], np.diff(np.append(first, len(starts)))
 
 
+def _union(start: np.ndarray, count: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """The bytes that the strings of these runs of starts cover in a text of ``size`` bytes, as separate spans (start, end)."""
+    order = np.argsort(start)
+    start, end = np.minimum(start[order], size), np.minimum(np.maximum.accumulate((start + count + LENGTH - 1)[order]), size)
+    new = np.flatnonzero(start[1:] > end[:-1]) + 1
+    return [(a, z) for a, z in zip(start[[0, *new]].tolist(), end[[*(new - 1), -1]].tolist(), strict=True) if a < z]
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, 500 at a time."""
+    return (batch.slice(at, 500) for at in range(0, len(batch), 500))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(id, start, count): starts of LENGTH-byte strings that begin earlier too; ``docs`` has the columns id and text.
 
@@ -152,15 +142,22 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for at in range(0, len(b), 500):
-                rows = b.slice(at, 500)
+            for rows in _slices(b):
                 found = [passages((t.as_py() or "").encode()) for t in rows["text"]]
                 ids = np.repeat(np.arange(len(rows)), [len(f[0]) for f in found])
                 columns = [pa.array(np.concatenate([f[i] for f in found])) for i in range(4)]
                 yield pa.RecordBatch.from_arrays([rows["id"].take(pa.array(ids)), *columns], names=["id", "anchor", "digest", "start", "count"])
 
+    def only_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for rows in _slices(b):
+                found = [anchor for t in rows["text"] for _, anchor, _, _ in anchors((t.as_py() or "").encode())]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], names=["anchor"])
+
     every = docs.mapInArrow(cut, "id long, anchor long, digest long, start long, count long")
-    several = materialize(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeat-anchors")
+    several = docs.select("text").mapInArrow(only_anchors, "anchor long").groupBy("anchor").agg(F.count("*").alias("n"))
+    several = materialize(several.where("n > 1").select("anchor"), "repeat-anchors")
     shared = materialize(every.join(several, "anchor", "left_semi"), "repeat-shared")
     first = F.min(F.struct("id", "start", "count")).alias("first")
     distinct = materialize(shared.groupBy("anchor", "digest").agg(first, F.count("*").alias("rows")), "repeat-passages")
@@ -173,14 +170,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for doc_id, text, parts in zip(b["id"].to_pylist(), b["text"], b["wanted"].to_pylist(), strict=True):
-                if parts:
-                    raw = text.as_py().encode()
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([p["anchor"] for p in parts], pa.int64()), pa.array([doc_id] * len(parts), pa.int64()), pa.array([p["start"] for p in parts], pa.int64()),
-                         pa.array([raw[p["start"] : p["start"] + p["count"] + LENGTH - 1] for p in parts], pa.binary())],
-                        names=["anchor", "id", "start", "bytes"],
-                    )
+            for rows in _slices(b):
+                wanted = rows["wanted"]
+                anchor, start, count = (wanted.flatten().field(i) for i in range(3))
+                row = pc.list_parent_indices(wanted)
+                raw = [t.as_py().encode() for t in rows["text"]]
+                found = [raw[i][a : a + n + LENGTH - 1] for i, a, n in zip(row.to_pylist(), start.to_pylist(), count.to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([anchor, rows["id"].take(row), start, pa.array(found, pa.binary())], names=["anchor", "id", "start", "bytes"])
 
     def compare(group: pa.Table) -> pa.Table:
         ids, starts = group["id"].to_numpy(), group["start"].to_numpy()
@@ -211,20 +207,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     own = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     found = repeated_spans(own).groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("found"))
 
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for doc_id, text, parts in zip(b["id"].to_pylist(), b["text"], b["found"], strict=True):
-                raw = np.frombuffer(text.as_py().encode(), "u1")
-                edge = np.zeros(len(raw) + 1, "int64")
-                if parts.is_valid:
-                    start, count = (parts.values.field(i).to_numpy() for i in (0, 1))
-                    np.add.at(edge, np.minimum(start, len(raw)), 1)
-                    np.add.at(edge, np.minimum(start + count + LENGTH - 1, len(raw)), -1)
-                gone = np.cumsum(edge)[:-1] > 0
-                turn = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype("i1")))
-                spans = [{"start": int(a), "end": int(z)} for a, z in turn.reshape(-1, 2)]
-                kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-                yield pa.RecordBatch.from_arrays([pa.array([doc_id]), pa.array([len(raw)]), pa.array([spans], kind), pa.array([raw[~gone].tobytes()])], names=["id", "n_bytes", "spans", "kept"])
+            for rows in _slices(b):
+                sizes, spans, kept = [], [], []
+                for text, parts in zip(rows["text"], rows["found"], strict=True):
+                    raw = text.as_py().encode()
+                    runs = _union(*(parts.values.field(i).to_numpy() for i in (0, 1)), len(raw)) if parts.is_valid else []
+                    edges = [0, *(edge for run in runs for edge in run), len(raw)]
+                    sizes.append(len(raw))
+                    spans.append([{"start": a, "end": z} for a, z in runs])
+                    kept.append(b"".join(raw[a:z] for a, z in zip(edges[::2], edges[1::2], strict=True)))
+                yield pa.RecordBatch.from_arrays([rows["id"], pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())], names=["id", "n_bytes", "spans", "kept"])
 
     cut = own.join(found, "id", "left").mapInArrow(remove, "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
     return cut.withColumnRenamed("id", id_col)

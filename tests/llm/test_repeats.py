@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from shopcast.llm import repeats
 from shopcast.llm.repeats import LENGTH, remove_repeats, suffix_array
 
 
@@ -48,3 +49,14 @@ def test_repeated_rows_and_empty_tables(documents):
     rows = remove_repeats(documents([(1, text, None), (1, text, None), (None, text, None)])).collect()
     assert [(r.doc_id, bytes(r.kept).decode()) for r in rows] == [(1, text)] * 2
     assert remove_repeats(documents([])).count() == 0
+
+
+def test_only_strings_that_may_repeat_are_sorted(monkeypatch):
+    rng = random.Random(9)
+    some = lambda n: bytes(rng.choices(b"abcdefgh ", k=n))
+    shared, sorted_places = some(120), []
+    parts = [some(60) + shared + some(60), shared + some(400), some(2000)]
+    monkeypatch.setattr(repeats, "suffix_array", lambda text, places=None: sorted_places.extend(suffix_array(text, places)) or np.array(sorted_places))
+    found = repeats.repeated_starts(parts, np.arange(3))
+    assert [f.tolist() for f in found] == [[], list(range(21)), []]
+    assert len(sorted_places) == 42
